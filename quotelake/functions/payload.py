@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 
-_DECODER = json.JSONDecoder()
 _WS = " \t\n\r"
 
 KIND_NULL = "null"
@@ -37,6 +36,7 @@ def object_entries(text: str | None) -> list[tuple[str, str | None, str]] | None
     if text is None:
         return None
     s = text
+    decode = json.JSONDecoder().raw_decode
     try:
         i = _skip(s, 0)
         if i >= len(s) or s[i] != "{":
@@ -53,7 +53,7 @@ def object_entries(text: str | None) -> list[tuple[str, str | None, str]] | None
             if i >= len(s) or s[i] != ":":
                 return None
             i = _skip(s, i + 1)
-            value, end = _DECODER.raw_decode(s, i)
+            value, end = decode(s, i)
             if value is None:
                 out.append((key, None, KIND_NULL))
             elif isinstance(value, str):

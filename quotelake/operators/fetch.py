@@ -19,6 +19,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from quotelake.workers import ship_package_by_value
+
+ship_package_by_value()
 
 FETCH_RESULT = T.StructType([
     T.StructField("symbol", T.StringType()),

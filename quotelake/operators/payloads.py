@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from quotelake import schemas
 from quotelake.functions.coerce import nan_to_null, text_to_bigint, text_to_double
 from quotelake.functions.payload import last_values, object_entries
+from quotelake.workers import ship_package_by_value
+
+ship_package_by_value()
 
 ENTRY_FIELDS = [
     T.StructField("pos", T.IntegerType()),

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from quotelake import schemas
 from quotelake.functions.coerce import text_to_bigint, text_to_double
+from quotelake.workers import ship_package_by_value
+
+ship_package_by_value()
 
 
 def raw_scan(spark: SparkSession, *paths: str, schema: T.StructType = schemas.RAW_SNAPSHOT) -> DataFrame:
