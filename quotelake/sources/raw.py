@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from quotelake import schemas
 from quotelake.functions.coerce import text_to_bigint, text_to_double
+from quotelake.tables import arrow_filesystem
 from quotelake.workers import ship_package_by_value
 
 ship_package_by_value()
@@ -29,7 +30,7 @@ def _cast_to(c, source: T.DataType, target: T.DataType):
         return c.try_cast("bigint")
     if isinstance(target, T.DoubleType):
         if isinstance(source, T.StringType):
-            return F.when(c.isin("NaN"), F.lit(float("nan"))).otherwise(text_to_double(c))
+            return F.when(F.lower(c) == "nan", F.lit(float("nan"))).otherwise(text_to_double(c))
         return c.cast("double")
     return c.cast(target)
 
@@ -37,12 +38,11 @@ def _cast_to(c, source: T.DataType, target: T.DataType):
 def _signatures(batches):
     import pandas as pd
     import pyarrow.parquet as pq
-    from pyarrow import fs
 
     for pdf in batches:
         sigs = []
         for path in pdf["path"].tolist():
-            filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+            filesystem, inner = arrow_filesystem(path)
             sigs.append(str(pq.read_schema(inner, filesystem=filesystem)))
         yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,11 +40,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared scratch folder."""
+    """A fresh, uniquely named path under the shared scratch folder (not yet created)."""
     root = shared_dir(spark).rstrip("/")
-    path = f"{root}/quotelake/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/quotelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def local_path(path: str) -> str | None:
+    """The local file-system path of a `file:` or scheme-less path; None for remote stores."""
     if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+        return "/" + path[len("file:"):].lstrip("/")
+    return None if "://" in path else path
+
+
+def arrow_filesystem(path: str):
+    """(pyarrow file system, path inside it) for a Spark-style path."""
+    from pyarrow import fs
+
+    local = local_path(path)
+    if local is not None:
+        return fs.LocalFileSystem(), local
+    return fs.FileSystem.from_uri(path)
