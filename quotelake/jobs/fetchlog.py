@@ -64,7 +64,7 @@ WITH c AS (SELECT DISTINCT * FROM fetch_responses)
 SELECT run_id, symbol, max(attempt) AS attempts, bool_or(payload IS NOT NULL) AS succeeded,
        arg_min(payload, (epoch_us(requested_at), response_id)) FILTER (WHERE payload IS NOT NULL) AS payload,
        CASE WHEN NOT bool_or(payload IS NOT NULL)
-            THEN arg_max(error, (attempt, response_id)) FILTER (WHERE payload IS NULL) END AS error
+            THEN arg_max_null(error, (attempt, response_id)) FILTER (WHERE payload IS NULL) END AS error
 FROM c GROUP BY run_id, symbol
 """
 
@@ -116,7 +116,7 @@ pr AS (SELECT c.symbol, c.run_id, bool_or(c.payload IS NOT NULL) AS ok, any_valu
 ord AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY sf NULLS FIRST, run_id) AS n FROM pr),
 lastok AS (SELECT symbol, max(n) FILTER (WHERE ok) AS lo, arg_max(run_id, n) FILTER (WHERE ok) AS lar FROM ord GROUP BY symbol),
 tf AS (SELECT o.symbol, count(*) AS t FROM ord o JOIN lastok l USING (symbol) WHERE l.lo IS NULL OR o.n > l.lo GROUP BY o.symbol),
-le AS (SELECT symbol, arg_max(error, (epoch_us(requested_at), response_id)) AS e FROM c WHERE payload IS NULL GROUP BY symbol)
+le AS (SELECT symbol, arg_max_null(error, (epoch_us(requested_at), response_id)) AS e FROM c WHERE payload IS NULL GROUP BY symbol)
 SELECT tf.symbol, CAST(tf.t AS INT) AS trailing_failures, l.lar AS last_answered_run, le.e AS last_error
 FROM tf JOIN lastok l USING (symbol) LEFT JOIN le USING (symbol) WHERE tf.t >= 3
 """

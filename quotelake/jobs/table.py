@@ -244,7 +244,7 @@ REFINE_HISTORY_BACKFILL_SQL = f"""
 WITH cur AS ({CURRENT_ROWS_SQL}),
 stored AS (SELECT make_date(CAST(dat_ano_rffc AS INT), CAST(dat_mes_rffc AS INT), CAST(dat_dia_rffc AS INT)) AS d,
                   ticker, max({nan_null_sql('preco_mercado')}) AS p FROM refined_quotes GROUP BY ALL),
-ser AS (SELECT d, ticker, arg_max(p, is_raw) AS p FROM (
+ser AS (SELECT d, ticker, arg_max_null(p, is_raw) AS p FROM (
           SELECT capture_date AS d, ticker, {nan_null_sql('regularMarketPrice')} AS p, 1 AS is_raw FROM cur
           UNION ALL SELECT d, ticker, p, 0 FROM stored) GROUP BY d, ticker),
 days AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM (SELECT DISTINCT d FROM ser))
