@@ -19,7 +19,7 @@ from quotelake.tables import read_table
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current raw rows with `change` against the previous capture day of the whole table."""
-    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"))
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["regularMarketPrice", "dayHigh", "dayLow"])
     series = cur.withColumn("price", nan_to_null(F.col("regularMarketPrice")))
     return with_price_change(series, "capture_date", "ticker", "price", "change")
 
@@ -69,7 +69,7 @@ WHERE rk <= 10
 
 def market_cap_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickers ranked densely by market value on every capture day."""
-    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots")).where(F.col("marketCap").isNotNull())
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["marketCap"]).where(F.col("marketCap").isNotNull())
     ranked = reports.dense_rank_within(cur.select("capture_date", "ticker", "marketCap"),
                                        "capture_date", "marketCap", "cap_rank")
     return ranked.select("capture_date", "ticker", "marketCap", "cap_rank")
@@ -84,7 +84,7 @@ FROM ({CURRENT_ROWS_SQL}) WHERE marketCap IS NOT NULL
 
 def sector_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per capture day and sector: tickers quoted, total market value and mean intraday range."""
-    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"))
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["sector", "marketCap", "dayHigh", "dayLow"])
     return reports.sector_summary(cur).select("capture_date", "sector", "n_tickers", "total_market_cap", "mean_range")
 
 
@@ -180,7 +180,7 @@ def approx_distinct_tickers_per_day(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_range_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per capture day: count of ranges and approximate median and 90th percentile range."""
-    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"))
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["dayHigh", "dayLow"])
     return reports.approx_range_quantiles(cur)
 
 
@@ -227,7 +227,7 @@ base AS (SELECT q.ticker, max({nan_null_sql('q.preco_mercado')}) AS bp FROM refi
 
 def prior_snapshot_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current raw quote with the same ticker's price on the latest stored refined day."""
-    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"))
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["regularMarketPrice"])
     joined = cur.join(_stored_baseline(spark, tables_dir), "ticker", "left")
     return joined.select("capture_date", "ticker", nan_to_null(F.col("regularMarketPrice")).alias("preco_mercado"),
                          "preco_mercado_anterior")
@@ -241,7 +241,7 @@ FROM cur c LEFT JOIN base b ON b.ticker = c.ticker
 
 def prior_day_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current raw quote's price change against the latest stored refined day; 0.0 if not computable."""
-    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"))
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["regularMarketPrice"])
     joined = cur.join(_stored_baseline(spark, tables_dir), "ticker", "left")
     return joined.select("capture_date", "ticker",
                          price_change(F.col("regularMarketPrice"), F.col("preco_mercado_anterior"))
