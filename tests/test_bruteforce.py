@@ -26,7 +26,7 @@ def _distinct_calls(folder):
 
 
 def _pairs(text):
-    """Independent reference parse: Python's json with ordered pairs; None unless an object."""
+    """Independent parse: Python's json with ordered pairs; None unless an object."""
     try:
         pairs = json.loads(text, object_pairs_hook=lambda p: ("obj", p))
     except ValueError:
@@ -88,7 +88,7 @@ def test_attribute_pivot_last_occurrence_wins(spark, folder):
 
 
 def _number(v):
-    """Reference number reading of one attribute value."""
+    """Brute-force number reading of one attribute value."""
     import re
 
     if isinstance(v, bool) or v is None or isinstance(v, tuple):
@@ -105,7 +105,7 @@ def _number(v):
     return None
 
 
-def test_coerce_numeric_matches_reference_reading(spark, folder):
+def test_coerce_numeric_matches_brute_force_reading(spark, folder):
     got = {(r[0], r[1]): r for r in rows_of(fetchlog.coerce_numeric(spark, folder))}
     n = 0
     for r in _distinct_calls(folder):
