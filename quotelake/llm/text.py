@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -21,3 +19,12 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo `modulus`: a stable split into folds."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(modulus))
+
+
+#: Keeps lower-case letters, digits and all bytes of non-ASCII characters; every other byte becomes a space.
+_WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 0x80 else 0x20 for b in range(256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The text's words in lower case without ASCII punctuation, as UTF-8."""
+    return text.lower().encode().translate(_WORD_BYTES).split()

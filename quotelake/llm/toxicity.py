@@ -11,7 +11,6 @@ that are null or belong to no document are ignored. Repeated rows get equal scor
 
 from __future__ import annotations
 
-import re
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.text import id_remainder, texts
+from quotelake.llm.text import id_remainder, plain_words, texts
 from quotelake.tables import read_table
 from quotelake.workers import ship_package_by_value
 
@@ -38,8 +37,8 @@ MAX_TRAINING_ROWS = 16_000
 class WordHashes(dict):
     """Word -> 32-bit hash, remembered per task."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = h = crc32(word.encode("utf-8", "surrogatepass"))
+    def __missing__(self, word: bytes) -> int:
+        self[word] = h = crc32(word)
         return h
 
 
@@ -47,14 +46,14 @@ def features(text: str, hashes: WordHashes) -> np.ndarray:
     """Buckets of the text's words, word pairs and pairs with one word between them, repeats included."""
     if len(hashes) > 1_000_000:
         hashes.clear()
-    w = np.fromiter(map(hashes.__getitem__, re.findall(r"\w+", text.lower())), np.uint64)
+    w = np.fromiter(map(hashes.__getitem__, plain_words(text)), np.uint64)
     pairs, skips = w[:-1] * np.uint64(0x9E3779B1) + w[1:], w[:-2] * np.uint64(0x85EBCA77) + w[2:] + np.uint64(1)
     mixed = np.concatenate((w, pairs, skips)) * np.uint64(0x9E3779B97F4A7C15)
     return (mixed >> np.uint64(42)).astype(np.int64)
 
 
-def fit_ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float = 0.3, beta: float = 1.0,
-             l1: float = 1.0, l2: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+def fit_ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float = 1.0, beta: float = 1.0,
+             l1: float = 4.0, l2: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """(features, weights) that are not zero after `epochs` passes over (distinct features, label) rows."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
 
