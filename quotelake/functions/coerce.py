@@ -6,12 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal or exponent number as text: '12', '-1.5', '.5', '1e3', '2.5E-3'.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity as the provider spells it, as a bare token or as text.
-INFINITY_TEXT = r"^[+]?Infinity$"
-NEG_INFINITY_TEXT = r"^-Infinity$"
-
-_LONG_LIMIT = 9.223372036854775807e18
+INFINITY_TEXT = r"^[+]?Infinity\z"
+NEG_INFINITY_TEXT = r"^-Infinity\z"
 
 
 def nan_to_null(c: Column) -> Column:
@@ -34,14 +32,10 @@ def text_to_double(text: Column) -> Column:
 def text_to_bigint(text: Column) -> Column:
     """A whole number from text; non-integral, out-of-range or non-numeric text is NULL.
 
-    Integer text converts exactly; an integral decimal or exponent ('1.5e3') is accepted too.
+    Text converts exactly, by way of a decimal; an integral decimal or exponent ('1.5e3') is accepted too.
     """
-    as_double = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
-    integral = (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT))
-    return F.coalesce(
-        F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")),
-        F.when(integral, as_double.cast("bigint")),
-    )
+    exact = F.when(text.rlike(NUMBER_TEXT), text.try_cast("decimal(38,10)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
 def coerce_string(c: Column, null_as: str | None = "None") -> Column:

@@ -65,6 +65,8 @@ def raw_object_key(base_dir: Column, written_at: Column) -> Column:
 def form_decode(text: Column) -> Column:
     """Form-decode notification text: '+' is a space, %XX escapes are UTF-8 bytes.
 
-    Text that does not decode cleanly (a stray '%') is kept as received.
+    Text that does not decode cleanly (a stray '%', bytes that are not UTF-8) is kept as received.
     """
-    return F.coalesce(F.try_url_decode(text), text)
+    decoded = F.try_url_decode(text)
+    invalid = F.contains(decoded, F.lit("\ufffd")) & ~F.contains(F.upper(text), F.lit("%EF%BF%BD"))
+    return F.when(decoded.isNotNull() & ~invalid, decoded).otherwise(text)

@@ -10,7 +10,7 @@ from quotelake.functions.coerce import coerce_string as coerce_text
 from quotelake.functions.quotes import intraday_range as range_of
 from quotelake.jobs.sql_parts import CURRENT_ROWS_SQL, capture_date_sql, nan_null_sql
 from quotelake.operators import snapshots as snap
-from quotelake.sources.raw import raw_scan as scan_raw_files
+from quotelake.sources.raw import landed_rows
 from quotelake.tables import read_table
 
 RAW_COLUMNS = [f.name for f in schemas.RAW_SNAPSHOT.fields]
@@ -18,7 +18,7 @@ RAW_COLUMNS = [f.name for f in schemas.RAW_SNAPSHOT.fields]
 
 def raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed raw row with the declared raw schema, NaN kept."""
-    return scan_raw_files(spark, f"{tables_dir.rstrip('/')}/raw_snapshots.parquet")
+    return landed_rows(spark, tables_dir)
 
 
 RAW_SCAN_SQL = "SELECT * FROM raw_snapshots"
@@ -80,7 +80,7 @@ FROM raw_snapshots
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows renamed, stamped with their capture day and conformed to the refined file layout."""
-    raw = snap.with_capture_date(read_table(spark, tables_dir, "raw_snapshots"))
+    raw = snap.with_capture_date(landed_rows(spark, tables_dir))
     stamped = snap.stamp_partition_columns(snap.rename_columns(raw))
     return snap.conform_schema(stamped, schemas.RAW_CONFORMED)
 
@@ -99,11 +99,11 @@ FROM (SELECT *, {capture_date_sql()} AS d FROM raw_snapshots)
 def dedup_keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw row per (capture day, ticker): the one from the most recently landed file."""
     cur = snap.current_rows(read_table(spark, tables_dir, "raw_snapshots"))
-    return cur.select("capture_date", *RAW_COLUMNS[:2], *RAW_COLUMNS[2:3], *RAW_COLUMNS[3:])
+    return cur.select("capture_date", "ticker", *[c for c in RAW_COLUMNS if c != "ticker"])
 
 
 DEDUP_KEEP_LAST_SQL = f"""
-SELECT capture_date, object_key, file_written_at, ticker, longName, sector, marketCap, volume, quoteType,
+SELECT capture_date, ticker, object_key, file_written_at, longName, sector, marketCap, volume, quoteType,
        regularMarketPrice, open, dayLow, dayHigh
 FROM ({CURRENT_ROWS_SQL})
 """

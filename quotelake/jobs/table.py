@@ -11,8 +11,10 @@ from quotelake.jobs.sql_parts import CURRENT_ROWS_SQL, capture_date_sql, nan_nul
 from quotelake.operators import partitions as parts
 from quotelake.operators.snapshots import with_capture_date
 from quotelake.plans import refine
+from quotelake.plans.publish import publish
 from quotelake.schemas import LEAF_KEYS, REFINED_COLUMNS
-from quotelake.tables import read_table
+from quotelake.sources.raw import landed_rows
+from quotelake.tables import new_work_dir, read_table
 
 ROOT = parts.DEFAULT_ROOT
 _REFINED_COLS_SQL = ", ".join(REFINED_COLUMNS)
@@ -210,6 +212,12 @@ def _latest_file(raw: DataFrame) -> str:
     return raw.select(F.max_by("object_key", F.struct("file_written_at", "object_key"))).first()[0]
 
 
+def _published(rows: DataFrame) -> DataFrame:
+    """The rows after publishing them to a table of their own, read by its name."""
+    root = new_work_dir(rows.sparkSession, "published")
+    return publish(rows, "quotes_" + root.rsplit("-", 1)[1], root).select(*REFINED_COLUMNS)
+
+
 def refine_snapshot(spark: SparkSession, tables_dir: str, object_key: str | None = None, dt_ref: str | None = None,
                     today: dt.date | None = None) -> DataFrame:
     """Refine one landed raw file (default: the latest landed) into published rows.
@@ -217,16 +225,16 @@ def refine_snapshot(spark: SparkSession, tables_dir: str, object_key: str | None
     `dt_ref` 'auto' in any case files the rows under `today`; any other value under
     the file's path day. The baseline is the latest registered day.
     """
-    raw = read_table(spark, tables_dir, "raw_snapshots")
+    raw = landed_rows(spark, tables_dir)
     key = object_key or _latest_file(raw)
     rows = raw.where(F.col("object_key") == key)
-    return refine.refine_snapshot(rows, _refined(spark, tables_dir), _catalog(spark, tables_dir), dt_ref,
-                                  today or dt.date.today())
+    return _published(refine.refine_snapshot(rows, _refined(spark, tables_dir), _catalog(spark, tables_dir), dt_ref,
+                                             today or dt.datetime.now(dt.timezone.utc).date()))
 
 
 def refine_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed raw file refined at once, as day-by-day runs in date order would store it."""
-    return refine.refine_history(read_table(spark, tables_dir, "raw_snapshots"), _refined(spark, tables_dir))
+    return _published(refine.refine_history(landed_rows(spark, tables_dir), _refined(spark, tables_dir)))
 
 
 def _published_sql(src: str, change: str, y: str, m: str, d: str) -> str:

@@ -1,13 +1,14 @@
 """The provider call log: outcomes per key, rejects, run health and failing symbols.
 
-The log repeats some rows verbatim, so every operator first keeps one row per
-`response_id`. All groupings aggregate map-side first, so a symbol polled far
+The log repeats some rows verbatim. Minima, maxima and distinct counts are blind to
+copies, so only operators that count or return calls first keep one row per
+`response_id`, and payload texts are not shuffled for it. All groupings aggregate map-side first, so a symbol polled far
 more often than others (a hot key) costs no more than its partial aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.symbols import strip_suffix
@@ -40,18 +41,18 @@ def drop_failed_fetches(log: DataFrame, fail_empty_runs: bool = True) -> tuple[D
     """
     kept, failed = split_failed(log)
     if fail_empty_runs:
-        bad = runs_without_payload(log).limit(5).collect()
-        if bad:
-            raise RuntimeError(f"runs with no payload at all: {[r.run_id for r in bad]}")
+        bad = runs_without_payload(log)
+        n, first = bad.agg(F.count("run_id"), F.min("run_id")).first()
+        if n:
+            raise RuntimeError(f"{n} runs with no payload at all, the first {first}; runs_without_payload() lists them")
     return kept, failed
 
 
 def outcome_per_key(log: DataFrame) -> DataFrame:
     """Per (run_id, symbol): attempts used, success, the first payload, else the last error."""
-    calls = distinct_calls(log)
     ok = F.col("payload").isNotNull()
     return (
-        calls.groupBy("run_id", "symbol").agg(
+        log.groupBy("run_id", "symbol").agg(
             F.max("attempt").alias("attempts"),
             F.max(ok).alias("succeeded"),
             F.min_by("payload", F.when(ok, F.struct("requested_at", "response_id"))).alias("payload"),
@@ -73,7 +74,7 @@ def rejects(log: DataFrame) -> DataFrame:
     A usable payload is a JSON object with at least one key. The reason is 'empty'
     when some payload came back but none was usable, else 'error'.
     """
-    calls = with_key_count(distinct_calls(log))
+    calls = with_key_count(log)
     failed = F.col("payload").isNull()
     return (
         calls.groupBy("run_id", "symbol").agg(
@@ -91,18 +92,18 @@ def rejects(log: DataFrame) -> DataFrame:
 
 def first_answer_per_ticker(log: DataFrame) -> DataFrame:
     """Per (run_id, ticker): the earliest call that returned a payload (ties: smaller response_id)."""
-    kept, _ = split_failed(log)
-    cands = kept.select("run_id", strip_suffix(F.col("symbol")).alias("ticker"),
+    cands = log.where(F.col("payload").isNotNull()).select("run_id", strip_suffix(F.col("symbol")).alias("ticker"),
                         "symbol", "response_id", "requested_at")
     return keep_first_per(cands, ["run_id", "ticker"], ["requested_at", "response_id"])
 
 
 def run_health(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run in the log: keys requested and answered, calls, retries and timing, with status."""
-    calls = distinct_calls(log)
+    calls = distinct_calls(log.select("run_id", "response_id", "symbol", "attempt", "requested_at",
+                                      F.col("payload").isNotNull().alias("answered")))
     per_run = calls.groupBy("run_id").agg(
         F.count_distinct("symbol").alias("n_symbols"),
-        F.count_distinct(F.when(F.col("payload").isNotNull(), F.col("symbol"))).alias("n_answered"),
+        F.count_distinct(F.when(F.col("answered"), F.col("symbol"))).alias("n_answered"),
         F.count("response_id").alias("n_calls"),
         F.count(F.when(F.col("attempt") > 1, True)).alias("n_retries"),
         F.min("requested_at").alias("first_request"),
@@ -115,32 +116,23 @@ def run_health(log: DataFrame, runs: DataFrame) -> DataFrame:
 def trailing_failures(log: DataFrame, runs: DataFrame, min_failures: int = 3) -> DataFrame:
     """Symbols whose most recent runs all failed, `min_failures` or more in a row.
 
-    Runs are ordered by their scheduled time, ties by run_id. Per symbol, the runs
-    after its last answered run are the trailing failures; both steps are
-    aggregations, so no symbol's history is ever sorted in one task.
+    Runs are ordered by their scheduled time, ties by run_id. The log is read once and
+    reduced to one row per symbol and run; a symbol then has as many rows as there were runs.
     """
-    calls = distinct_calls(log)
+    failed = F.col("payload").isNull()
     per_run = (
-        calls.groupBy("symbol", "run_id").agg(F.max(F.col("payload").isNotNull()).alias("ok"))
+        log.groupBy("symbol", "run_id").agg(
+            F.max(~failed).alias("ok"),
+            F.max(F.when(failed, F.struct("requested_at", "response_id", "error"))).alias("last_failure"))
         .join(runs.select("run_id", "scheduled_for"), "run_id", "left")
         .withColumn("ord", F.struct("scheduled_for", "run_id"))
     )
-    per_symbol = per_run.groupBy("symbol").agg(
-        F.max(F.when(F.col("ok"), F.col("ord"))).alias("last_ok"),
-        F.max_by("run_id", F.when(F.col("ok"), F.col("ord"))).alias("last_answered_run"),
-    )
-    counted = (
-        per_run.join(per_symbol, "symbol")
-        .where(F.col("last_ok").isNull() | (F.col("ord") > F.col("last_ok")))
-        .groupBy("symbol").agg(F.count("*").cast("int").alias("trailing_failures"))
-    )
-    last_error = (
-        calls.where(F.col("payload").isNull()).groupBy("symbol")
-        .agg(F.max_by("error", F.struct("requested_at", "response_id")).alias("last_error"))
-    )
+    whole = Window.partitionBy("symbol")
     return (
-        counted.where(F.col("trailing_failures") >= min_failures)
-        .join(per_symbol.select("symbol", "last_answered_run"), "symbol")
-        .join(last_error, "symbol", "left")
-        .select("symbol", "trailing_failures", "last_answered_run", "last_error")
+        per_run.withColumn("last_ok", F.max(F.when(F.col("ok"), F.col("ord"))).over(whole))
+        .groupBy("symbol").agg(
+            F.count(F.when(F.col("last_ok").isNull() | (F.col("ord") > F.col("last_ok")), True)).cast("int").alias("trailing_failures"),
+            F.max("last_ok")["run_id"].alias("last_answered_run"),
+            F.max("last_failure")["error"].alias("last_error"))
+        .where(F.col("trailing_failures") >= min_failures)
     )

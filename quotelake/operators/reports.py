@@ -69,14 +69,16 @@ def longest_positive_streaks(changes: DataFrame, day_col: str = "capture_date",
 def coverage_gaps(dated: DataFrame, day_col: str = "capture_date", key: str = "ticker") -> DataFrame:
     """(key, day) pairs of table days strictly between a key's first and last day where it is absent.
 
-    The day table is calendar-sized and broadcast; each key's span is matched
-    against it by a range condition, then present days are removed by an anti join.
+    The table's days are numbered (a calendar-sized table, broadcast); where a key's
+    numbers jump, only the skipped ones are generated.
     """
     present = dated.select(key, F.col(day_col).alias("missing_date")).distinct()
-    days = dated.select(F.col(day_col).alias("missing_date")).distinct()
-    spans = present.groupBy(key).agg(F.min("missing_date").alias("_first"), F.max("missing_date").alias("_last"))
-    inside = spans.join(F.broadcast(days), (F.col("missing_date") > F.col("_first")) & (F.col("missing_date") < F.col("_last")))
-    return inside.select(key, "missing_date").join(present, [key, "missing_date"], "left_anti")
+    days = present.select("missing_date").distinct().select(
+        "missing_date", F.row_number().over(Window.orderBy("missing_date")).alias("_n"))
+    following = F.lead("_n").over(Window.partitionBy(key).orderBy("_n"))
+    jumps = present.join(F.broadcast(days), "missing_date").select(key, "_n", following.alias("_next")).where("_next > _n + 1")
+    skipped = jumps.select(key, F.explode(F.sequence(F.col("_n") + 1, F.col("_next") - 1)).alias("_n"))
+    return skipped.join(F.broadcast(days), "_n").select(key, "missing_date")
 
 
 def name_history(dated: DataFrame) -> DataFrame:

@@ -86,11 +86,3 @@ def conform_schema(df: DataFrame, target: T.StructType) -> DataFrame:
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
-
-
-def check_required_columns(df: DataFrame, required=schemas.RAW_REQUIRED) -> DataFrame:
-    """Fail when a column refinement needs is absent."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"raw snapshot lacks required columns: {missing}")
-    return df

@@ -24,7 +24,7 @@ def raw_snapshot_write(df: DataFrame, root: str, day_col: str = "capture_date",
     """
     spark = df.sparkSession
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
-    stamp = written_at.strftime("%H%M%S")
+    stamp = written_at.strftime("%Y%m%d_%H%M%S")
     y, m, d = date_parts(F.col(day_col))
     staged = df.withColumns({"year": y, "month": m, "day": d}).drop(day_col)
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
@@ -34,8 +34,7 @@ def raw_snapshot_write(df: DataFrame, root: str, day_col: str = "capture_date",
     for i, path in enumerate(files.list_files(spark, staging)):
         inside_staging = path[path.index("/_staging-") + 1:].split("/", 1)[1]
         day_dir = inside_staging.rsplit("/", 1)[0]
-        ymd = "".join(part.split("=", 1)[1] for part in day_dir.split("/"))
-        target = f"{root.rstrip('/')}/{day_dir}/tickers_data_{ymd}_{stamp}_{run}{i:05d}.parquet"
+        target = f"{root.rstrip('/')}/{day_dir}/tickers_data_{stamp}_{run}{i:05d}.parquet"
         files.move(spark, path, target)
         moved.append(target)
     files.delete_own(spark, staging)

@@ -14,11 +14,25 @@ from quotelake.workers import ship_package_by_value
 ship_package_by_value()
 
 
-def raw_scan(spark: SparkSession, *paths: str, schema: T.StructType = schemas.RAW_SNAPSHOT) -> DataFrame:
-    """All rows of raw snapshot files read with an explicit schema (never inferred per file)."""
+def raw_scan(spark: SparkSession, *paths: str, schema: T.StructType = schemas.RAW_SNAPSHOT,
+             required=schemas.RAW_REQUIRED) -> DataFrame:
+    """All rows of raw snapshot files read with an explicit schema (never inferred per file).
+
+    Reading with a schema would fill a column that a file lacks with NULL, so each
+    path's own footer is looked at first; one without a required column is an error.
+    """
+    for path in paths:
+        missing = [c for c in required if c not in spark.read.parquet(path).columns]
+        if missing:
+            raise ValueError(f"{path} lacks required columns {missing}")
     return spark.read.schema(schema).parquet(*paths)
 
 
+def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed raw row in `<tables_dir>/raw_snapshots.parquet`."""
+    return raw_scan(spark, f"{tables_dir.rstrip('/')}/raw_snapshots.parquet")
+
+
 def _cast_to(c, source: T.DataType, target: T.DataType):
     if isinstance(source, T.NullType):
         return F.lit(None).cast(target)
@@ -43,14 +57,14 @@ def _signatures(batches):
         sigs = []
         for path in pdf["path"].tolist():
             filesystem, inner = arrow_filesystem(path)
-            sigs.append(str(pq.read_schema(inner, filesystem=filesystem)))
+            sigs.append(str(pq.read_schema(inner, filesystem=filesystem).remove_metadata()))
         yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
 
 
 def footer_signatures(spark: SparkSession, files: list[str]) -> DataFrame:
     """(path, physical schema text) per file, read from Parquet footers inside tasks."""
     paths = spark.createDataFrame([(f,) for f in files], "path string")
-    return paths.repartition(max(1, min(len(files) // 64, 512))).mapInPandas(_signatures, "path string, signature string")
+    return paths.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_signatures, "path string, signature string")
 
 
 def read_drifting(spark: SparkSession, files: list[str], target: T.StructType = schemas.RAW_SNAPSHOT,
@@ -71,7 +85,7 @@ def read_drifting(spark: SparkSession, files: list[str], target: T.StructType =
         names = set(sch.fieldNames())
         missing = [c for c in required if c not in names]
         if missing:
-            raise ValueError(f"raw files lack required columns {missing}: {group[:3]}")
+            raise ValueError(f"raw files lack required columns {missing}: {group}")
         df = spark.read.schema(sch).parquet(*group)
         cols = []
         for f in target.fields:

@@ -2,13 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake import catalog, schemas
+from quotelake.jobs import snapshots, table
 from quotelake.operators.partitions import with_location
+from quotelake.plans.publish import publish
 from quotelake.sinks import files
 from quotelake.sinks.raw import raw_snapshot_write, read_raw_tree
-from quotelake.sinks.refined import upsert_leaves
+from quotelake.sinks.refined import upsert_leaves, write_value_only
+from quotelake.sources.refined import directory_partition_scan
 from quotelake.tables import new_work_dir
 
 
@@ -19,10 +23,10 @@ def _raw(spark, rows):
 def test_raw_write_appends_and_keeps_padding(spark):
     root = new_work_dir(spark, "t-raw")
     row = ("AAAA3", "Alfa S.A.", None, 1, 2, "EQUITY", 10.0, float("nan"), 9.5, 10.5)
-    first = raw_snapshot_write(_raw(spark, [row]), root, written_at=dt.datetime(2024, 1, 31, 12, 0, 0))
-    second = raw_snapshot_write(_raw(spark, [row]), root, written_at=dt.datetime(2024, 1, 31, 13, 0, 0))
+    first = raw_snapshot_write(_raw(spark, [row]), root, written_at=dt.datetime(2024, 3, 5, 12, 0, 0))
+    second = raw_snapshot_write(_raw(spark, [row]), root, written_at=dt.datetime(2024, 3, 5, 13, 0, 0))
     assert all(files.exists(spark, f) for f in first + second)
-    assert all("/year=2024/month=01/day=31/tickers_data_20240131_" in f for f in first + second)
+    assert all("/year=2024/month=01/day=31/tickers_data_20240305_" in f for f in first + second)
     back = read_raw_tree(spark, root, schemas.RAW_FILE).collect()
     assert len(back) == 2 and {(r.year, r.month, r.day) for r in back} == {("2024", "01", "31")}
     assert all(r.open != r.open for r in back)
@@ -41,9 +45,7 @@ def test_upsert_replaces_only_touched_leaves(spark):
         start = _refined_rows(spark, [(1.0, "2024", "02", "02", "AAAA3"), (2.0, "2024", "02", "02", "BBBB4"),
                                       (3.0, "2024", "02", "01", "AAAA3")])
         upsert_leaves(start, root, layout=layout)
-        existing = spark.read.schema(schema).parquet(root).select(*start.columns)
-        upsert_leaves(_refined_rows(spark, [(10.0, "2024", "02", "02", "AAAA3")]), root, layout=layout,
-                      existing=existing if layout == "day" else None)
+        upsert_leaves(_refined_rows(spark, [(10.0, "2024", "02", "02", "AAAA3")]), root, layout=layout)
         got = sorted((r.ticker, r.dat_dia_rffc, r.preco_mercado)
                      for r in spark.read.schema(schema).parquet(root).collect())
         assert got == [("AAAA3", "01", 3.0), ("AAAA3", "02", 10.0), ("BBBB4", "02", 2.0)], layout
@@ -66,3 +68,48 @@ def test_registration_is_idempotent_and_visible_to_sql(spark):
     got = spark.sql(f"SELECT ticker, dat_mes_rffc, preco_mercado FROM {name}").collect()
     assert [tuple(r) for r in got] == [("AAAA3", "02", 10.0)]
     assert spark.sql(f"SHOW PARTITIONS {name}").count() == 1
+
+
+def _published_rows(spark, rows):
+    given = spark.createDataFrame(rows, "dat_dia_rffc string, ticker string, preco_mercado double")
+    full = given.withColumns({"dat_ano_rffc": F.lit("2024"), "dat_mes_rffc": F.lit("02")})
+    return full.select(*[F.col(f.name) if f.name in full.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.REFINED.fields])
+
+
+def test_publish_keeps_other_tickers_and_changes_nothing_when_repeated(spark):
+    root = new_work_dir(spark, "t-publish")
+    name = "published_test_" + root.rsplit("-", 1)[1]
+    publish(_published_rows(spark, [("02", "AAAA3", 1.0), ("02", "BBBB4", 2.0)]), name, root)
+    for _ in range(2):
+        publish(_published_rows(spark, [("02", "AAAA3", 10.0), ("03", "AAAA3", 3.0)]), name, root)
+        got = sorted(tuple(r) for r in spark.sql(f"SELECT dat_dia_rffc, ticker, preco_mercado FROM {name}").collect())
+        assert got == [("02", "AAAA3", 10.0), ("02", "BBBB4", 2.0), ("03", "AAAA3", 3.0)]
+        assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
+
+
+def test_one_bad_registration_leaves_the_good_ones_and_is_reported(spark):
+    root = new_work_dir(spark, "t-bad")
+    name = "bad_test_" + root.rsplit("-", 1)[1]
+    catalog.create_table(spark, name, root)
+    good = [("2024", "02", d, "AAAA3", f"{root}/2024/02/{d}/AAAA3/") for d in ("01", "02")]
+    bad = ("2024", "02", "03", "AAAA3", "nosuchscheme://made-up/")
+    rows = spark.createDataFrame([good[0], bad, good[1]], "dat_ano_rffc string, dat_mes_rffc string, dat_dia_rffc string, ticker string, location string")
+    errors = catalog.add_partitions(spark, name, rows)
+    assert len(errors) == 1 and "nosuchscheme" in errors[0]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
+
+
+def test_files_without_a_required_column_fail(spark):
+    path = new_work_dir(spark, "t-missing") + "/raw_snapshots.parquet"
+    spark.createDataFrame([("k", "AAAA3", 1.0)], "object_key string, ticker string, dayHigh double").write.parquet(path)
+    for job in (snapshots.raw_scan, snapshots.conform_schema, table.refine_snapshot):
+        with pytest.raises(ValueError, match="dayLow"):
+            job(spark, path.rsplit("/", 1)[0])
+
+
+def test_directory_names_come_back_as_written(spark):
+    root = new_work_dir(spark, "t-names")
+    rows = _published_rows(spark, [("02", "A B%3", 1.0), ("02", "A+B", 2.0)])
+    write_value_only(rows, root).collect()
+    assert {r.ticker for r in directory_partition_scan(spark, root).collect()} == {"A B%3", "A+B"}
