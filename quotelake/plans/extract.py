@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions.symbols import strip_suffix
 from quotelake.functions.utc import utc_date
-from quotelake.operators import fetchlog
 from quotelake.operators.payloads import payload_fields, typed_snapshot_columns
 from quotelake.operators.snapshots import keep_first_per
 
@@ -24,9 +23,8 @@ def snapshot_rows(log: DataFrame) -> DataFrame:
     a run give the same ticker, the earliest usable answer wins (ties to the
     smaller symbol). The capture day is the UTC date of the run's last request.
     """
-    calls = fetchlog.distinct_calls(log)
-    run_day = calls.groupBy("run_id").agg(utc_date(F.max("requested_at")).alias("capture_date"))
-    answered = calls.where(F.col("payload").isNotNull()).select(
+    run_day = log.groupBy("run_id").agg(utc_date(F.max("requested_at")).alias("capture_date"))
+    answered = log.where(F.col("payload").isNotNull()).select(
         "run_id", strip_suffix(F.col("symbol")).alias("ticker"), "symbol", "requested_at", "response_id",
         payload_fields(F.col("payload"), schemas.SNAPSHOT_ATTRIBUTES).alias("f"))
     usable = answered.where(F.col("f.n_keys") > 0)
