@@ -30,17 +30,18 @@ EQUIVALENT_SPELLINGS = [
 ]
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-case words with copyright lines, punctuation and spelling variants taken out."""
+def canonical_lines(text: Column) -> Column:
+    """Each line's lower-case words, with copyright lines, punctuation and spelling variants taken out; empty lines go."""
     out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     for pattern, replacement in EQUIVALENT_SPELLINGS:
         out = F.regexp_replace(out, pattern, replacement)
-    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    lines = F.transform(F.split(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: line != "")
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
     """(license_id, digest) of a (license_id, text) table, each once."""
-    return (licenses.select("license_id", canonical_text(F.col("text")).alias("canonical")).where("canonical <> ''")
+    return (licenses.select("license_id", F.array_join(canonical_lines(F.col("text")), " ").alias("canonical")).where("canonical <> ''")
             .select("license_id", F.sha2("canonical", 256).alias("digest")).distinct())
 
 
@@ -53,13 +54,12 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: st
     """
     if licenses is None:
         licenses = docs.sparkSession.createDataFrame(known_licenses(), "license_id string, text string")
-    rows = texts(docs, id_col, text_col)
+    rows = texts(docs, id_col, text_col).select("doc_id", canonical_lines(F.col("text")).alias("lines")).where("size(lines) > 0")
     # A document of one line is the document scope's; its line would only repeat it.
-    lines = rows.where(F.contains("text", F.lit("\n"))).select(
-        "doc_id", F.lit("line").alias("scope"), F.explode(F.split("text", "\n")).alias("text"))
-    units = rows.select("doc_id", F.lit("document").alias("scope"), "text").unionByName(lines)
-    digests = (units.select("doc_id", "scope", canonical_text(F.col("text")).alias("canonical")).where("canonical <> ''")
-               .select("doc_id", "scope", F.sha2("canonical", 256).alias("digest")))
+    whole = F.array(F.struct(F.lit("document").alias("scope"), F.array_join("lines", " ").alias("canonical")))
+    each = F.when(F.size("lines") > 1, F.transform("lines", lambda line: F.struct(F.lit("line").alias("scope"), line.alias("canonical"))))
+    units = rows.select("doc_id", F.explode(F.concat(whole, F.coalesce(each, F.array()))).alias("unit"))
+    digests = units.select("doc_id", "unit.scope", F.sha2("unit.canonical", 256).alias("digest"))
     return (digests.join(license_digests(licenses), "digest")
             .groupBy("doc_id", "license_id", "scope").agg(F.count(F.lit(1)).alias("occurrences")))
 
