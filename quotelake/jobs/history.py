@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.coerce import nan_to_null
@@ -252,3 +252,59 @@ PRIOR_DAY_DELTA_SQL = _STORED_BASELINE_SQL + f"""
 SELECT c.capture_date, c.ticker, coalesce({nan_null_sql('c.regularMarketPrice')} - b.bp, 0.0) AS delta_variacao_dia_anterior
 FROM cur c LEFT JOIN base b ON b.ticker = c.ticker
 """
+
+
+def weekly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and week from Monday: first open, highest high, lowest low, last price, volume and days landed."""
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["regularMarketPrice", "open", "dayHigh", "dayLow", "volume"])
+    opening, price = nan_to_null(F.col("open")), nan_to_null(F.col("regularMarketPrice"))
+    return cur.groupBy("ticker", F.date_trunc("week", "capture_date").cast("date").alias("week_start")).agg(
+        F.min_by(opening, F.when(opening.isNotNull(), F.col("capture_date"))).alias("open"),
+        F.max(nan_to_null(F.col("dayHigh"))).alias("high"),
+        F.min(nan_to_null(F.col("dayLow"))).alias("low"),
+        F.max_by(price, F.when(price.isNotNull(), F.col("capture_date"))).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n_days"))
+
+
+WEEKLY_PRICE_BARS_SQL = f"""
+WITH cur AS (SELECT ticker, CAST(date_trunc('week', capture_date) AS DATE) AS week_start, capture_date AS d, volume,
+                    {nan_null_sql('open')} AS o, {nan_null_sql('dayHigh')} AS h, {nan_null_sql('dayLow')} AS l,
+                    {nan_null_sql('regularMarketPrice')} AS c FROM ({CURRENT_ROWS_SQL}))
+SELECT ticker, week_start, arg_min(o, d) FILTER (o IS NOT NULL) AS open, max(h) AS high, min(l) AS low,
+       arg_max(c, d) FILTER (c IS NOT NULL) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_days
+FROM cur GROUP BY ticker, week_start
+"""
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the deepest fall of its price from an earlier high, over stored and landed days."""
+    def series(df: DataFrame, day, price: str, landed: int) -> DataFrame:
+        usable = (F.col(price) > 0) & (nan_to_null(F.col(price)) < float("inf"))
+        return df.select(day.alias("day"), "ticker", F.when(usable, F.col(price)).alias("price"), F.lit(landed).alias("landed"))
+
+    cur = current_rows(read_table(spark, tables_dir, "raw_snapshots"), ["regularMarketPrice"])
+    daily = (series(cur, F.col("capture_date"), "regularMarketPrice", 1)
+             .unionByName(series(read_table(spark, tables_dir, "refined_quotes"), parts_to_date(*map(F.col, DAY_KEYS)), "preco_mercado", 0))
+             .groupBy("day", "ticker").agg(F.max(F.struct("landed", "price")).alias("best"))
+             .select("day", "ticker", F.col("best.price").alias("price")).where("price IS NOT NULL"))
+    earlier = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    falls = daily.withColumn("peak", F.max(F.struct("price", "day")).over(earlier)).where("price < peak.price")
+    deepest = falls.groupBy("ticker").agg(F.min(F.struct((F.col("price") / F.col("peak.price")).alias("left"), "day", "price", "peak")).alias("m"))
+    return deepest.select("ticker", (1 - F.col("m.left")).alias("drawdown"), F.col("m.peak.day").alias("peak_date"),
+                          F.col("m.peak.price").alias("peak_price"), F.col("m.day").alias("trough_date"), F.col("m.price").alias("trough_price"))
+
+
+MAX_DRAWDOWN_SQL = f"""
+WITH a AS (
+  SELECT capture_date AS d, ticker, regularMarketPrice AS p, 1 AS landed FROM ({CURRENT_ROWS_SQL})
+  UNION ALL SELECT make_date(CAST(dat_ano_rffc AS INT), CAST(dat_mes_rffc AS INT), CAST(dat_dia_rffc AS INT)), ticker, preco_mercado, 0
+  FROM refined_quotes),
+u AS (SELECT *, max(landed) OVER (PARTITION BY d, ticker) AS any_landed FROM a),
+s AS (SELECT d, ticker, max(p) AS p FROM u WHERE landed = any_landed AND p > 0 AND isfinite(p) GROUP BY d, ticker),
+h AS (SELECT *, max(p) OVER (PARTITION BY ticker ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS peak FROM s),
+t AS (SELECT * FROM h WHERE p < peak QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY p / peak, d) = 1)
+SELECT ticker, 1 - p / peak AS drawdown, (SELECT max(s.d) FROM s WHERE s.ticker = t.ticker AND s.d < t.d AND s.p = t.peak) AS peak_date,
+       peak AS peak_price, d AS trough_date, p AS trough_price
+FROM t
+"""
