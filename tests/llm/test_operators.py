@@ -198,12 +198,14 @@ def test_language_model_prefers_text_like_its_training(spark):
 def test_model_scores_each_subword_once_and_sums_to_one():
     import numpy as np
 
-    from quotelake.llm.attention import CONTEXT, AttentionModel, windows
+    from quotelake.llm.attention import CONTEXT, STRIDE, AttentionModel, Followers, windows
 
     ids = np.arange(100, dtype=np.int32) % 7
     inputs, targets, owner = windows([ids, ids[:1]], 7)
     assert targets[owner == 0][targets[owner == 0] >= 0].tolist() == ids.tolist()
-    model = AttentionModel(np.full(8, 1 / 8, np.float32))
+    before, after, n = np.array([0, 0, 1, 2, 4]), np.array([1, 2, 4, 7, 6]), np.array([3, 2, 1, 5, 4])
+    first = np.isin(np.arange(8), [0, 4, 7])
+    model = AttentionModel(np.full(8, 1 / 8, np.float32), Followers(before, after, n, first))
     row = inputs[:1]
-    each = [10 ** model.log10(row, np.array([[t] + [-1] * 31]))[0] for t in range(8)]
-    assert abs(sum(each) - 1) < 1e-4 and row.shape[1] == CONTEXT + 31
+    each = [10 ** model.log10(row, np.array([[t] + [-1] * (STRIDE - 1)]))[0] for t in range(8)]
+    assert abs(sum(each) - 1) < 1e-4 and row.shape[1] == CONTEXT + STRIDE - 1
