@@ -179,7 +179,22 @@ def test_repeated_passages_leave_one_copy(spark):
     n = len(ODD_TEXTS) - 1
     got = by_id(line_dedup.remove_repeated_chunks(docs(spark, texts)))
     assert [got[i].text for i in range(n + 1)] == texts[:n + 1] and got[n + 1].text == "end b" and got[n + 2].text == texts[n + 2]
-    assert got[n + 3].removed_lines >= 6 and got[n + 3].text.endswith("\nz") and got[n + 4].text == "short\nown"
+    assert got[n + 3].removed_lines == 12 and got[n + 3].text == "z" and got[n + 4].text == "short\nown"
+
+
+def test_passages_of_a_few_lines_go_whatever_stands_around_them(spark):
+    texts, left = [], []
+    for sizes in [(25, 25), (10, 45, 3), (49, 1), (12, 13, 14, 15), (3, 60, 4), (10,) * 5] * 5:
+        passage = "\n".join(prose(n) for n in sizes)
+        for copy in range(3):
+            before, after = prose(9), "\n".join(prose(8) for _ in range(copy))
+            texts.append(f"{before}\n{passage}\n{after}")
+            left.append(f"{before}\n{after}" if copy else texts[-1])
+    line = prose(25)
+    texts += ["\n".join([line] * 5), prose(20) + "\n" + prose(29)]
+    left += [f"{line}\n{line}", texts[-1]]
+    got = by_id(line_dedup.remove_repeated_chunks(docs(spark, texts)))
+    assert [got[i].text for i in range(len(texts))] == left
 
 
 @needs_tokenizers
