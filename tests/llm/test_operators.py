@@ -210,6 +210,25 @@ def test_language_model_prefers_text_like_its_training(spark):
     assert usual.held_out and usual.score > shuffled.score and usual.score > usual.base_score
 
 
+@needs_tokenizers
+def test_distributions_are_fitted_on_all_training_texts(spark, monkeypatch):
+    from quotelake.llm.attention import AttentionModel
+
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
+        tokenizer = spark.sparkContext.broadcast(f.read())
+    texts = [prose(60) for _ in range(40)]
+    subwords, wanted = lm_scores.Subwords(tokenizer.value), {}
+    for text in texts:
+        for i in subwords.flat(lm_scores.words_of(text.encode()))[0].tolist():
+            wanted[i] = wanted.get(i, 0) + 1
+    fitted_on = []
+    monkeypatch.setattr(AttentionModel, "fit", lambda self, inputs, targets: None)
+    monkeypatch.setattr(AttentionModel, "refit", lambda self, counts: fitted_on.append(counts))
+    lm_scores.fit_model(docs(spark, texts), tokenizer)
+    sums = fitted_on[-1].sum(axis=1)
+    assert {i: round(float(n), 2) for i, n in enumerate(sums) if n} == wanted
+
+
 def test_model_scores_each_subword_once_and_sums_to_one():
     import numpy as np
 
