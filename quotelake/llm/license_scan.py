@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.license_texts import known_licenses
+from quotelake.llm.license_texts import known_digests, known_licenses
 from quotelake.llm.text import texts
 from quotelake.tables import read_table
 
@@ -53,14 +53,18 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: st
     small and shuffled when a caller's collection of licences is large.
     """
     if licenses is None:
-        licenses = docs.sparkSession.createDataFrame(known_licenses(), "license_id string, text string")
+        spark = docs.sparkSession
+        known = license_digests(spark.createDataFrame(known_licenses(), "license_id string, text string")).union(
+            spark.createDataFrame(known_digests(), "license_id string, digest string"))
+    else:
+        known = license_digests(licenses)
     rows = texts(docs, id_col, text_col).select("doc_id", canonical_lines(F.col("text")).alias("lines")).where("size(lines) > 0")
     # A document of one line is the document scope's; its line would only repeat it.
     whole = F.array(F.struct(F.lit("document").alias("scope"), F.array_join("lines", " ").alias("canonical")))
     each = F.when(F.size("lines") > 1, F.transform("lines", lambda line: F.struct(F.lit("line").alias("scope"), line.alias("canonical"))))
     units = rows.select("doc_id", F.explode(F.concat(whole, F.coalesce(each, F.array()))).alias("unit"))
     digests = units.select("doc_id", "unit.scope", F.sha2("unit.canonical", 256).alias("digest"))
-    return (digests.join(license_digests(licenses), "digest")
+    return (digests.join(known, "digest")
             .groupBy("doc_id", "license_id", "scope").agg(F.count(F.lit(1)).alias("occurrences")))
 
 

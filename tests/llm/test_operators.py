@@ -75,6 +75,17 @@ def test_licences_match_whatever_their_case_and_spelling(spark):
     assert got == {(n, "MIT", "document"), (n + 1, "MIT", "line")}
 
 
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="no licence texts on this machine")
+def test_long_licences_are_known_by_default(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = []
+    for name in files.values():
+        with open(f"/usr/share/common-licenses/{name}", encoding="utf-8") as f:
+            texts.append(f.read())
+    rows = license_scan.scan_licenses(docs(spark, texts)).where("scope = 'document'").collect()
+    assert sorted((r.doc_id, r.license_id, r.occurrences) for r in rows) == [(i, name, 1) for i, name in enumerate(files)]
+
+
 def test_tiling_finds_reordered_items(spark):
     a, b, c = prose(12), prose(10), prose(9)
     items = spark.createDataFrame([(1, f"{a} {b} {c}"), (2, prose(30)), (3, None), (4, "too short")], "item_id int, text string")
