@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal or exponent number as text: '12', '-1.5', '.5', '1e3', '2.5E-3'.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Its sign, whole digits, fraction digits and exponent.
+WHOLE_AND_FRACTION = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?"
 # Infinity as the provider spells it, as a bare token or as text.
 INFINITY_TEXT = r"^[+]?Infinity\z"
 NEG_INFINITY_TEXT = r"^-Infinity\z"
@@ -32,10 +34,18 @@ def text_to_double(text: Column) -> Column:
 def text_to_bigint(text: Column) -> Column:
     """A whole number from text; non-integral, out-of-range or non-numeric text is NULL.
 
-    Text converts exactly, by way of a decimal; an integral decimal or exponent ('1.5e3') is accepted too.
+    Read digit by digit, without rounding: an integral decimal or exponent ('5.0', '1.5e3') is accepted too.
     """
-    exact = F.when(text.rlike(NUMBER_TEXT), text.try_cast("decimal(38,10)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, WHOLE_AND_FRACTION, i)
+
+    digits = F.concat(part(2), part(3))
+    leading = F.rtrim(digits, F.lit("0"))
+    # Zeros to put behind the last other digit; fewer than none means a fraction.
+    zeros = F.when(part(4) == "", 0).otherwise(part(4).try_cast("int")) - F.length(part(3)) + F.length(digits) - F.length(leading)
+    significant = F.ltrim(leading, F.lit("0"))
+    value = F.concat(part(1), significant, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)))).try_cast("bigint")
+    return F.when(text.rlike(NUMBER_TEXT), F.when(significant == "", F.lit(0).cast("bigint")).when(zeros >= 0, value))
 
 
 def coerce_string(c: Column, null_as: str | None = "None") -> Column:

@@ -71,7 +71,7 @@ def object_entries(text: str | None) -> list[tuple[str, str | None, str]] | None
             if i < len(s) and s[i] == "}":
                 return out if _skip(s, i + 1) == len(s) else None
             return None
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, RecursionError):  # text nested too deeply to read is no usable payload either
         return None
 
 

@@ -10,8 +10,8 @@ from quotelake.functions.coerce import text_to_double
 from quotelake.functions.symbols import lookup_symbol, strip_suffix as strip
 from quotelake.operators import fetchlog
 from quotelake.operators.payloads import payload_entries, payload_fields
-from quotelake.plans.extract import snapshot_rows
-from quotelake.tables import read_table
+from quotelake.plans.extract import SNAPSHOT_COLUMNS, extract_runs
+from quotelake.tables import new_work_dir, read_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,5 +161,8 @@ def payload_attribute_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each extraction run's provider answers as the raw snapshot it lands: one typed row per ticker."""
-    return snapshot_rows(_log(spark, tables_dir))
+    """Each extraction run's provider answers as the raw snapshot it lands: one typed row per ticker.
+
+    Lands one raw file per run and keeps failed keys as reject rows, in a fresh folder of the shared space.
+    """
+    return extract_runs(_log(spark, tables_dir), new_work_dir(spark, "extraction")).rows.select(*SNAPSHOT_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from quotelake.jobs.sql_parts import CURRENT_ROWS_SQL, capture_date_sql, nan_nul
 from quotelake.operators import partitions as parts
 from quotelake.operators.snapshots import with_capture_date
 from quotelake.plans import refine
-from quotelake.plans.publish import publish
+from quotelake.plans.publish import declare_leaf_table, open_table, publish
+from quotelake.plans.recovery import recover_registrations, register_stored_leaves
 from quotelake.schemas import LEAF_KEYS, REFINED_COLUMNS
 from quotelake.sources.raw import landed_rows
-from quotelake.tables import new_work_dir, read_table
+from quotelake.tables import job_table, new_work_dir, read_table
+
+LOG = logging.getLogger(__name__)
 
 ROOT = parts.DEFAULT_ROOT
 _REFINED_COLS_SQL = ", ".join(REFINED_COLUMNS)
@@ -129,10 +133,27 @@ WHERE NOT EXISTS (SELECT 1 FROM refined_quotes q WHERE c.dat_ano_rffc = q.dat_an
 """
 
 
+def _leaf_table(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A table over a copy of the stored rows, one folder per leaf, that lists what the given registrations list."""
+    name = job_table(spark, tables_dir, job)[0]
+    declare_leaf_table(_refined(spark, tables_dir), _catalog(spark, tables_dir), name, new_work_dir(spark, job))
+    return name
+
+
+def _report(errors: list[str], table: str) -> None:
+    for e in errors:
+        LOG.error("%s: registration failed: %s", table, e)
+
+
 def register_partitions(spark: SparkSession, tables_dir: str, root: str = ROOT) -> DataFrame:
-    """Stored leaves the catalog does not list yet, each with its own location to register."""
-    leaves = parts.unregistered(parts.stored_leaves(_refined(spark, tables_dir)), _catalog(spark, tables_dir))
-    return parts.with_location(leaves, root)
+    """Register the stored leaves that the catalog doesn't list yet; returns them with their locations.
+
+    `root` is the address under which readers know the table's storage.
+    """
+    table = _leaf_table(spark, tables_dir, "register")
+    added, errors = register_stored_leaves(spark, table)
+    _report(errors, table)
+    return parts.with_location(added, root)
 
 
 REGISTER_PARTITIONS_SQL = f"""
@@ -144,11 +165,11 @@ WHERE NOT EXISTS (SELECT 1 FROM {_FOUR_SQL} c WHERE c.dat_ano_rffc = q.dat_ano_r
 
 
 def refine_restart_recovery(spark: SparkSession, tables_dir: str, root: str = ROOT) -> DataFrame:
-    """Four-value registrations after recovery: every stored leaf registered, empty leaves dropped."""
-    from quotelake.plans.recovery import recover_registrations
-
-    recovered = recover_registrations(_refined(spark, tables_dir), _catalog(spark, tables_dir), root)
-    return parts.registered_leaves(recovered).select(*LEAF_KEYS, "location")
+    """What the catalog lists after recovery: every stored leaf, and none without rows."""
+    table = _leaf_table(spark, tables_dir, "recovery")
+    listed, errors = recover_registrations(spark, table)
+    _report(errors, table)
+    return parts.with_location(listed, root)
 
 
 REFINE_RESTART_RECOVERY_SQL = f"""
@@ -212,10 +233,14 @@ def _latest_file(raw: DataFrame) -> str:
     return raw.select(F.max_by("object_key", F.struct("file_written_at", "object_key"))).first()[0]
 
 
-def _published(rows: DataFrame) -> DataFrame:
-    """The rows after publishing them to a table of their own, read by its name."""
-    root = new_work_dir(rows.sparkSession, "published")
-    return publish(rows, "quotes_" + root.rsplit("-", 1)[1], root).select(*REFINED_COLUMNS)
+def published(rows: DataFrame, tables_dir: str, job: str) -> DataFrame:
+    """The rows after publishing them to the job's table, which starts with the stored rows, read by its name.
+
+    The table keeps its name and place from run to run, so publishing again changes nothing.
+    """
+    name, root = job_table(rows.sparkSession, tables_dir, job)
+    open_table(rows.sparkSession, name, root, _refined(rows.sparkSession, tables_dir))
+    return publish(rows, name, root)
 
 
 def refine_snapshot(spark: SparkSession, tables_dir: str, object_key: str | None = None, dt_ref: str | None = None,
@@ -228,13 +253,13 @@ def refine_snapshot(spark: SparkSession, tables_dir: str, object_key: str | None
     raw = landed_rows(spark, tables_dir)
     key = object_key or _latest_file(raw)
     rows = raw.where(F.col("object_key") == key)
-    return _published(refine.refine_snapshot(rows, _refined(spark, tables_dir), _catalog(spark, tables_dir), dt_ref,
-                                             today or dt.datetime.now(dt.timezone.utc).date()))
+    return published(refine.refine_snapshot(rows, _refined(spark, tables_dir), _catalog(spark, tables_dir), dt_ref,
+                                            today or dt.datetime.now(dt.timezone.utc).date()), tables_dir, "snapshot")
 
 
 def refine_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed raw file refined at once, as day-by-day runs in date order would store it."""
-    return _published(refine.refine_history(landed_rows(spark, tables_dir), _refined(spark, tables_dir)))
+    return published(refine.refine_history(landed_rows(spark, tables_dir), _refined(spark, tables_dir)), tables_dir, "history")
 
 
 def _published_sql(src: str, change: str, y: str, m: str, d: str) -> str:

@@ -68,20 +68,18 @@ def with_key_count(calls: DataFrame, payload_col: str = "payload") -> DataFrame:
     return calls.withColumn("n_keys", payload_fields(F.col(payload_col), [])["n_keys"])
 
 
-def rejects(log: DataFrame) -> DataFrame:
-    """Per (run_id, symbol) without a usable payload: reason, attempts and last error.
+def rejected_keys(calls: DataFrame) -> DataFrame:
+    """Per (run_id, symbol) without a usable call: reason, attempts and last error.
 
-    A usable payload is a JSON object with at least one key. The reason is 'empty'
-    when some payload came back but none was usable, else 'error'.
+    `calls` carry `answered` (a payload came back) and `n_keys` (its key count). The reason is
+    'empty' when some payload came back but none was usable, else 'error'.
     """
-    calls = with_key_count(log)
-    failed = F.col("payload").isNull()
     return (
         calls.groupBy("run_id", "symbol").agg(
             F.max(F.coalesce(F.col("n_keys"), F.lit(0)) > 0).alias("_usable"),
-            F.max(F.col("payload").isNotNull()).alias("_answered"),
+            F.max("answered").alias("_answered"),
             F.max("attempt").alias("attempts"),
-            F.max_by("error", F.when(failed, F.struct("attempt", "response_id"))).alias("last_error"),
+            F.max_by("error", F.when(~F.col("answered"), F.struct("attempt", "response_id"))).alias("last_error"),
         )
         .where(~F.col("_usable"))
         .select("run_id", "symbol",
@@ -90,6 +88,11 @@ def rejects(log: DataFrame) -> DataFrame:
     )
 
 
+def rejects(log: DataFrame) -> DataFrame:
+    """Per (run_id, symbol) without a usable payload, a JSON object with at least one key: see `rejected_keys`."""
+    return rejected_keys(with_key_count(log).withColumn("answered", F.col("payload").isNotNull()))
+
+
 def first_answer_per_ticker(log: DataFrame) -> DataFrame:
     """Per (run_id, ticker): the earliest call that returned a payload (ties: smaller response_id)."""
     cands = log.where(F.col("payload").isNotNull()).select("run_id", strip_suffix(F.col("symbol")).alias("ticker"),

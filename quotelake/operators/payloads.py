@@ -87,12 +87,8 @@ def payload_fields(payload: Column, names: list[str]) -> Column:
         out["n_keys"] = out["n_keys"].astype("Int32")
         return out
 
-    return extract(payload)
-
-
-def attribute_pivot(fields_struct: str, names: list[str]) -> list[Column]:
-    """The wide value-text columns of a `payload_fields` struct."""
-    return [F.col(f"{fields_struct}.{n}").alias(n) for n in names]
+    # A plan may repeat a deterministic function to filter on its result; this one is dear.
+    return extract.asNondeterministic()(payload)
 
 
 def typed_snapshot_columns(fields_struct: str) -> list[Column]:

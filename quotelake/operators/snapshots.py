@@ -36,19 +36,20 @@ def keep_first_per(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
-def current_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_rows(raw: DataFrame, columns: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
     """Per (capture_date, ticker), the row of the most recently landed file.
 
     Ties on `file_written_at` go to the greater object key. Repeated rows of one file
     are identical, so any copy serves. Pass `columns` to carry only those measure
     columns: the aggregate packs its inputs into a struct, which the optimizer
-    cannot prune, so naming them keeps the scan down to what the job reads.
+    cannot prune, so naming them keeps the scan down to what the job reads. `order` names
+    other columns that rank the files.
     """
     if columns is not None:
         keep = ["object_key", "file_written_at", "ticker"] + [c for c in columns if c not in ("object_key", "file_written_at", "ticker")]
         raw = raw.select(*keep, *(["capture_date"] if "capture_date" in raw.columns else []))
     dated = raw if "capture_date" in raw.columns else with_capture_date(raw)
-    return keep_latest_per(dated, ["capture_date", "ticker"], ["file_written_at", "object_key"])
+    return keep_latest_per(dated, ["capture_date", "ticker"], order or ["file_written_at", "object_key"])
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/quotelake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_table(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
+    """(name, root) of the table that a job keeps for a folder of input tables, the same on every run."""
+    name = f"quotes_{job}_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+    return name, f"{shared_dir(spark).rstrip('/')}/quotelake/tables/{name}"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of a `file:` or scheme-less path; None for remote stores."""
     if path.startswith("file:"):

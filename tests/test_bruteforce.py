@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.jobs import fetchlog, history, runs, table
+from quotelake.jobs import fetchlog, history, pipelines, runs, table
 from tests.compare import assert_rows_equal, rows_of
 
 SNAP = ["longName", "sector", "marketCap", "volume", "quoteType", "regularMarketPrice", "open", "dayLow", "dayHigh"]
@@ -277,8 +277,8 @@ def test_approx_range_quantiles_rank_error(spark, folder):
             assert lower - 0.01 <= target <= rank + 0.01
 
 
-def test_replay_matches_sequential_runs(spark, folder):
-    """Replay refinement file by file in Python and compare with the set-based job."""
+def replayed(folder, runs):
+    """(leaf..., price, change) left by refining one raw file after the other: `runs` are (object key, day) in order."""
     stored = {}
     for r in _rows(folder, "refined_quotes"):
         leaf = (r["dat_ano_rffc"], r["dat_mes_rffc"], r["dat_dia_rffc"], r["ticker"])
@@ -288,42 +288,78 @@ def test_replay_matches_sequential_runs(spark, folder):
     files = {}
     for r in _rows(folder, "raw_snapshots"):
         files.setdefault(r["object_key"], []).append(r)
-    order = sorted(files, key=lambda k: (files[k][0]["file_written_at"], k))
-    state = {leaf: ("stored", prices) for leaf, prices in stored.items()}
-    written = {}
 
     def nn(x):
         return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
 
-    for key in order:
+    state = {leaf: max((v for v in map(nn, prices) if v is not None), default=None) for leaf, prices in stored.items()}
+    written = {}
+    for key, d in runs:
         base = max(registered) if registered else None
-        d = _path_date(key)
         day = (f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}")
-        seen = {}
-        for r in files[key]:
-            seen.setdefault(r["ticker"], r)
         new = {}
-        for t, r in seen.items():
-            bp = None
-            if base is not None and base + (t,) in state:
-                kind, val = state[base + (t,)]
-                if kind == "stored":
-                    vals = [nn(v) for v in val if nn(v) is not None]
-                    bp = max(vals) if vals else None
-                else:
-                    bp = val
-            p = nn(r["regularMarketPrice"])
-            change = p - bp if p is not None and bp is not None else 0.0
-            new[day + (t,)] = (p, change)
+        for r in files[key]:
+            p, bp = nn(r["regularMarketPrice"]), state.get((base or ()) + (r["ticker"],))
+            new[day + (r["ticker"],)] = (p, p - bp if p is not None and bp is not None else 0.0)
         for leaf, (p, change) in new.items():
-            state[leaf] = ("raw", p)
+            state[leaf] = p
             written[leaf] = (p, change)
         registered.append(day)
-    want = [(*leaf, p, c) for leaf, (p, c) in written.items()]
-    got_df = table.refine_arrival_order_replay(spark, folder)
-    got = rows_of(got_df.select("dat_ano_rffc", "dat_mes_rffc", "dat_dia_rffc", "ticker", "preco_mercado",
-                                "delta_variacao_dia_anterior"))
-    assert_rows_equal(got, want)
+    return [(*leaf, p, c) for leaf, (p, c) in written.items()]
+
+
+LEAF_PRICES = ["dat_ano_rffc", "dat_mes_rffc", "dat_dia_rffc", "ticker", "preco_mercado", "delta_variacao_dia_anterior"]
+
+
+def test_replay_matches_sequential_runs(spark, folder):
+    landed = {r["object_key"]: r["file_written_at"] for r in _rows(folder, "raw_snapshots")}
+    runs = [(k, _path_date(k)) for k in sorted(landed, key=lambda k: (landed[k], k))]
+    assert_rows_equal(rows_of(table.refine_arrival_order_replay(spark, folder).select(*LEAF_PRICES)), replayed(folder, runs))
+
+
+def test_notified_runs_match_sequential_ones_and_repeat(spark, folder):
+    from urllib.parse import unquote_plus
+
+    landed, first = {r["object_key"] for r in _rows(folder, "raw_snapshots")}, {}
+    for e in _rows(folder, "object_events"):
+        for record in json.loads(e["body"])["Records"]:
+            key = unquote_plus(record["s3"]["object"]["key"])
+            if key in landed:
+                first[key] = min(first.get(key, e["received_at"]), e["received_at"])
+    runs = [(k, first[k].astimezone(dt.timezone.utc).date()) for k in sorted(first, key=lambda k: (first[k], k))]
+    want = replayed(folder, runs)
+    for _ in range(2):
+        assert_rows_equal(rows_of(pipelines.refine_runs_from_requests(spark, folder).select(*LEAF_PRICES)), want)
+
+
+def test_extraction_runs_are_published_like_files_landed_by_hand(spark, folder):
+    """Day by day over raw rows and extracted rows, the last written winning."""
+    last_call, current = {}, {}
+    for r in _rows(folder, "fetch_responses"):
+        last_call[r["run_id"]] = max(last_call.get(r["run_id"], r["requested_at"]), r["requested_at"])
+    for (day, ticker), r in _current_rows(folder).items():
+        current[day, ticker] = ((r["file_written_at"], -1), r["regularMarketPrice"])
+    run_days = set()
+    for r in fetchlog.extract_snapshot(spark, folder).collect():
+        run_days.add(r.capture_date)
+        mine = ((last_call[r.run_id], r.run_id), r.regularMarketPrice)
+        current[r.capture_date, r.ticker] = max(mine, current.get((r.capture_date, r.ticker), mine), key=lambda c: c[0])
+    prices = {}
+    for r in _rows(folder, "refined_quotes"):
+        leaf = (dt.date(int(r["dat_ano_rffc"]), int(r["dat_mes_rffc"]), int(r["dat_dia_rffc"])), r["ticker"])
+        prices[leaf] = max((p for p in (prices.get(leaf), r["preco_mercado"]) if p is not None and p == p), default=None)
+    prices |= {leaf: p if p == p else None for leaf, (_, p) in current.items()}
+    days = sorted({d for d, _ in prices})
+    want = []
+    for (day, ticker), (_, p) in current.items():
+        if day in run_days:
+            before = [d for d in days if d < day]
+            base = prices.get((before[-1], ticker)) if before else None
+            p = prices[day, ticker]
+            change = p - base if p is not None and base is not None else 0.0
+            want.append((f"{day:%Y}", f"{day:%m}", f"{day:%d}", ticker, p, 0.0 if math.isnan(change) else change))
+    for _ in range(2):
+        assert_rows_equal(rows_of(pipelines.publish_extraction_runs(spark, folder).select(*LEAF_PRICES)), want)
 
 
 def test_object_event_decode_records(spark, folder):

@@ -3,12 +3,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quotelake import catalog, schemas
-from quotelake.jobs import snapshots, table
+from quotelake.jobs import pipelines, snapshots, table
 from quotelake.operators.partitions import with_location
-from quotelake.plans.publish import publish
+from quotelake.plans.extract import extract_runs
+from quotelake.plans.publish import declare_leaf_table, publish
+from quotelake.plans.recovery import recover_registrations, register_stored_leaves
 from quotelake.sinks import files
 from quotelake.sinks.raw import raw_snapshot_write, read_raw_tree
 from quotelake.sinks.refined import upsert_leaves, write_value_only
@@ -113,3 +116,52 @@ def test_directory_names_come_back_as_written(spark):
     rows = _published_rows(spark, [("02", "A B%3", 1.0), ("02", "A+B", 2.0)])
     write_value_only(rows, root).collect()
     assert {r.ticker for r in directory_partition_scan(spark, root).collect()} == {"A B%3", "A+B"}
+
+
+def test_registrations_follow_the_stored_leaves(spark):
+    root = new_work_dir(spark, "t-recover")
+    table_name = "recover_test_" + root.rsplit("-", 1)[1]
+    rows = _published_rows(spark, [("02", "AAAA3", 1.0), ("02", "B+B 4", 2.0), ("03", "AAAA3", 3.0)])
+    listed = spark.createDataFrame([(["2024", "02", "02", "AAAA3"],), (["2024", "02", "09", "GONE3"],), (["2024", "02"],)],
+                                   "partition_values array<string>").withColumns({"location": F.lit("x"), "created_at": F.lit(None)})
+    declare_leaf_table(rows, listed, table_name, root)
+    assert [r.ticker for r in spark.table(table_name).collect()] == ["AAAA3"]
+    leaves, errors = recover_registrations(spark, table_name)
+    stored = [("02", "AAAA3"), ("02", "B+B 4"), ("03", "AAAA3")]
+    assert sorted((r.dat_dia_rffc, r.ticker) for r in leaves.collect()) == stored and not errors
+    assert sorted((r.dat_dia_rffc, r.ticker) for r in spark.table(table_name).collect()) == stored
+    assert register_stored_leaves(spark, table_name)[0].count() == 0
+    catalog.drop_partitions(spark, table_name, leaves.where("dat_dia_rffc = '03'"))
+    assert spark.table(table_name).count() == 2
+
+
+def test_a_table_is_found_by_its_name_alone(spark, small_dir):
+    found = pipelines.published_table_lookup(spark, small_dir, table="lookup_test").collect()
+    assert [(r.column_name, r.data_type) for r in found] == [(f.name, f.dataType.simpleString()) for f in schemas.REFINED.fields]
+    assert [r.column_name for r in found if r.is_partition] == schemas.LEAF_KEYS and len({r.location for r in found}) == 1
+    visible = table.catalog_table_scan(spark, small_dir)
+    assert [r.n_values for r in found] == list(visible.agg(*(F.count(c) for c in visible.columns)).first())
+    assert found[0].location.endswith("/") and files.exists(spark, found[0].location)
+    with pytest.raises(AnalysisException):
+        catalog.describe_columns(spark, "default.no_such_table")
+
+
+def test_runs_land_one_file_each_and_replace_it(spark):
+    root = new_work_dir(spark, "t-runs")
+    at = [dt.datetime(2024, 3, 5, 23, m, tzinfo=dt.timezone.utc) for m in range(60)]
+    # Made-up calls: run 1 answers for two keys, run 2 for none, run 3 only with an empty object and one nested too deeply.
+    calls = [(1, 1, "AAAA3.SA", 1, at[0], '{"open": 5.00000000001, "marketCap": 5.00000000001, "volume": "1.5e3"}', None),
+             (2, 1, "BBBB4.SA", 1, at[1], '{"marketCap": 1234567890.99999999999, "volume": 9223372036854775807.0}', None),
+             (3, 1, "CCCC5.SA", 1, at[2], None, "timeout"), (4, 2, "AAAA3.SA", 1, at[3], None, "timeout"),
+             (5, 3, "AAAA3.SA", 1, at[4], "{}", None), (6, 3, "BBBB4.SA", 1, at[5], '{"a": ' + "[" * 10_000 + "]" * 10_000 + "}", None)]
+    log = spark.createDataFrame(calls, schemas.FETCH_RESPONSES)
+    for _ in range(2):
+        done = extract_runs(log.unionByName(log), root)
+        assert len(files.list_files(spark, f"{root}/raw")) == 1
+        assert sorted((r.ticker, r.open, r.marketCap, r.volume) for r in done.landed_rows().collect()) == [
+            ("AAAA3", 5.00000000001, None, 1500), ("BBBB4", None, None, 2**63 - 1)]
+        assert sorted(r.run_id for r in done.failed_runs().collect()) == [2, 3]
+        assert {(r.run_id, r.symbol, r.reason) for r in done.rejects.collect()} == {
+            (1, "CCCC5.SA", "error"), (2, "AAAA3.SA", "error"), (3, "AAAA3.SA", "empty"), (3, "BBBB4.SA", "empty")}
+    extract_runs(log.where("run_id = 1").withColumn("run_id", F.lit(7).cast("long")), root)
+    assert len(files.list_files(spark, f"{root}/raw/year=2024/month=03/day=05")) == 2
