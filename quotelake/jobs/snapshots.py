@@ -80,7 +80,9 @@ FROM raw_snapshots
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows renamed, stamped with their capture day and conformed to the refined file layout."""
-    raw = snap.with_capture_date(landed_rows(spark, tables_dir))
+    source = {v: k for k, v in schemas.RENAMES.items()}
+    required = [source.get(f.name, f.name) for f in schemas.RAW_CONFORMED.fields if f.name not in schemas.DAY_KEYS]
+    raw = snap.with_capture_date(landed_rows(spark, tables_dir, required=["object_key", *required]))
     stamped = snap.stamp_partition_columns(snap.rename_columns(raw))
     return snap.conform_schema(stamped, schemas.RAW_CONFORMED)
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from quotelake import schemas
 from quotelake.functions.coerce import text_to_bigint, text_to_double
+from quotelake.sinks.files import list_files
 from quotelake.tables import arrow_filesystem
 from quotelake.workers import ship_package_by_value
 
@@ -18,19 +19,32 @@ def raw_scan(spark: SparkSession, *paths: str, schema: T.StructType = schemas.RA
              required=schemas.RAW_REQUIRED) -> DataFrame:
     """All rows of raw snapshot files read with an explicit schema (never inferred per file).
 
-    Reading with a schema would fill a column that a file lacks with NULL, so each
-    path's own footer is looked at first; one without a required column is an error.
+    Reading with a schema would fill a column that a file lacks with NULL, so every
+    file's own footer is looked at first; one without a required column is an error.
     """
     for path in paths:
-        missing = [c for c in required if c not in spark.read.parquet(path).columns]
-        if missing:
-            raise ValueError(f"{path} lacks required columns {missing}")
+        lacking = files_lacking(spark, path, list(required))
+        if lacking:
+            raise ValueError(f"{path} lacks required columns: {lacking}")
     return spark.read.schema(schema).parquet(*paths)
 
 
-def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def files_lacking(spark: SparkSession, path: str, required: list[str], at_most: int = 20) -> dict[str, list[str]]:
+    """The first files at or below `path` whose footers lack some of the columns, each with what it lacks."""
+    found = list_files(spark, path)
+    if len(found) < 2:
+        footers = {path: spark.read.parquet(path).columns}
+    else:
+        columns = spark.createDataFrame([(f,) for f in found], "path string").repartition(
+            min(len(found), spark.sparkContext.defaultParallelism)).mapInPandas(_columns, "path string, columns array<string>")
+        lacks = F.size(F.array_except(F.array(*map(F.lit, required)), "columns")) > 0
+        footers = {r.path: r.columns for r in columns.where(lacks).limit(at_most).collect()}
+    return {f: missing for f, columns in footers.items() if (missing := [c for c in required if c not in columns])}
+
+
+def landed_rows(spark: SparkSession, tables_dir: str, required=schemas.RAW_REQUIRED) -> DataFrame:
     """Every landed raw row in `<tables_dir>/raw_snapshots.parquet`."""
-    return raw_scan(spark, f"{tables_dir.rstrip('/')}/raw_snapshots.parquet")
+    return raw_scan(spark, f"{tables_dir.rstrip('/')}/raw_snapshots.parquet", required=required)
 
 
 def _cast_to(c, source: T.DataType, target: T.DataType):
@@ -49,16 +63,21 @@ def _cast_to(c, source: T.DataType, target: T.DataType):
     return c.cast(target)
 
 
-def _signatures(batches):
-    import pandas as pd
+def _footer(path: str):
     import pyarrow.parquet as pq
 
+    filesystem, inner = arrow_filesystem(path)
+    return pq.read_schema(inner, filesystem=filesystem)
+
+
+def _columns(batches):
+    for pdf in batches:
+        yield pdf.assign(columns=[_footer(p).names for p in pdf["path"]])
+
+
+def _signatures(batches):
     for pdf in batches:
-        sigs = []
-        for path in pdf["path"].tolist():
-            filesystem, inner = arrow_filesystem(path)
-            sigs.append(str(pq.read_schema(inner, filesystem=filesystem).remove_metadata()))
-        yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
+        yield pdf.assign(signature=[str(_footer(p).remove_metadata()) for p in pdf["path"]])
 
 
 def footer_signatures(spark: SparkSession, files: list[str]) -> DataFrame:

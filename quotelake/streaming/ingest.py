@@ -1,9 +1,9 @@
 """Refining raw snapshot files continuously as they land.
 
-Each micro-batch stages its raw rows (idempotently, under its batch id), then
+Each micro-batch stages its raw rows (idempotently, by day and batch id), then
 recomputes only the days it affects: the days it holds and, for each, the next
-table day, whose change is measured against it. Those days are rewritten in the
-published output by dynamic partition overwrite, and their leaves registered.
+table day, whose change is measured against it. Those days are published: stored,
+and registered under the table's name.
 Replaying a batch rewrites the same folders with the same rows, so a restart from
 the checkpoint neither loses nor repeats anything. One writer per table: plain
 Parquet has no transactions, so two ingests must not share an output.
@@ -12,74 +12,57 @@ Parquet has no transactions, so two ingests must not share an output.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions.dates import parts_to_date
-from quotelake.operators.partitions import DEFAULT_ROOT, registrations_for
 from quotelake.operators.snapshots import with_capture_date
+from quotelake.plans.publish import publish
 from quotelake.plans.refine import refine_history
-from quotelake.schemas import DAY_KEYS, LEAF_KEYS
+from quotelake.schemas import DAY_KEYS
+from quotelake.sinks import files
 
 
 class FileArrivalIngest:
     """foreachBatch handler keeping a published table equal to the batch refinement of all files seen."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, stored: DataFrame, root: str = DEFAULT_ROOT):
+    def __init__(self, spark: SparkSession, state_dir: str, stored: DataFrame, table: str | None = None):
         self.spark = spark
-        self.stored = stored
-        self.root = root
+        self.stored = stored.withColumn("_day", parts_to_date(*[F.col(c) for c in DAY_KEYS]))
         self.raw_dir = f"{state_dir}/raw"
         self.out_dir = f"{state_dir}/refined"
-        self.reg_dir = f"{state_dir}/registrations"
-        days = stored.select(*DAY_KEYS).distinct().select(parts_to_date(*[F.col(c) for c in DAY_KEYS]).alias("d"))
+        self.table = table or f"quotes_ingest_{zlib.crc32(state_dir.encode()):08x}"
         # Stored days are calendar-bounded: one value per day reaches the driver.
-        self.stored_days = {r.d for r in days.collect() if r.d is not None}
+        self.stored_days = {r[0] for r in self.stored.select("_day").distinct().collect() if r[0] is not None}
 
     def _raw_days(self) -> set[dt.date]:
-        staged = self.spark.read.schema(self._staged_schema()).parquet(self.raw_dir)
-        return {r.capture_date for r in staged.select("capture_date").distinct().collect()}
-
-    @staticmethod
-    def _staged_schema():
-        from pyspark.sql import types as T
-
-        return T.StructType(list(schemas.RAW_SNAPSHOT.fields) + [
-            T.StructField("batch_id", T.LongType()), T.StructField("capture_date", T.DateType())])
+        """The days that have staged rows, as their folders tell."""
+        return {dt.date.fromisoformat(name.split("=")[1]) for name in files.list_folders(self.spark, self.raw_dir) if name.startswith("capture_date=")}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        dated = with_capture_date(batch.select(*schemas.RAW_SNAPSHOT.fieldNames()))
+        dated = with_capture_date(batch.select(*schemas.RAW_SNAPSHOT.fieldNames())).where(F.col("capture_date").isNotNull())
         batch_days = {r.capture_date for r in dated.select("capture_date").distinct().collect()}
         if not batch_days:
             return
-        dated.write.mode("overwrite").partitionBy("capture_date").parquet(f"{self.raw_dir}/batch_id={batch_id}")
+        (dated.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("capture_date", "batch_id").parquet(self.raw_dir))
         raw_days = self._raw_days()
         table_days = sorted(raw_days | self.stored_days)
-        affected = set(batch_days)
-        for d in batch_days:
-            later = [x for x in table_days if x > d]
-            if later and later[0] in raw_days:
-                affected.add(later[0])
-        needed = set(affected)
-        for a in affected:
-            earlier = [x for x in table_days if x < a]
-            if earlier and earlier[-1] in raw_days:
-                needed.add(earlier[-1])
-        staged = (self.spark.read.schema(self._staged_schema()).parquet(self.raw_dir)
-                  .where(F.col("capture_date").isin(sorted(needed))).drop("batch_id"))
-        refined = refine_history(staged, self.stored)
-        out = refined.where(parts_to_date(*[F.col(c) for c in DAY_KEYS]).isin(sorted(affected)))
-        (out.repartition(*DAY_KEYS).sortWithinPartitions("ticker").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_KEYS).parquet(self.out_dir))
-        leaves = out.select(*LEAF_KEYS).distinct()
-        registrations_for(leaves, self.root, dt.datetime.now(dt.timezone.utc)).write.mode("overwrite").parquet(
-            f"{self.reg_dir}/batch_id={batch_id}")
+        after = {d: later for d, later in zip(table_days, table_days[1:])}
+        before = {later: d for d, later in after.items()}
+        affected = batch_days | {after[d] for d in batch_days if after.get(d) in raw_days}
+        needed = affected | {before[d] for d in affected if d in before}
+        folders = [f"{self.raw_dir}/capture_date={d}" for d in sorted(needed & raw_days)]
+        staged = self.spark.read.schema(schemas.RAW_SNAPSHOT).option("basePath", self.raw_dir).parquet(*folders)
+        refined = refine_history(staged.select(*schemas.RAW_SNAPSHOT.fieldNames()), self.stored.where(F.col("_day").isin(sorted(needed))))
+        publish(refined.where(parts_to_date(*[F.col(c) for c in DAY_KEYS]).isin(sorted(affected))), self.table, self.out_dir)
 
     def published(self) -> DataFrame:
-        """The refined rows written so far, in the published column order."""
-        return self.spark.read.schema(schemas.REFINED).parquet(self.out_dir).select(*schemas.REFINED_COLUMNS)
+        """The refined rows written so far, read by the table's name in the published column order."""
+        return self.spark.table(self.table).select(*schemas.REFINED_COLUMNS)
 
 
 def run_file_arrival_ingest(spark: SparkSession, landing: str, state_dir: str, stored: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 import zlib
@@ -66,4 +67,4 @@ def arrow_filesystem(path: str):
     local = local_path(path)
     if local is not None:
         return fs.LocalFileSystem(), local
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -165,3 +165,26 @@ def test_runs_land_one_file_each_and_replace_it(spark):
             (1, "CCCC5.SA", "error"), (2, "AAAA3.SA", "error"), (3, "AAAA3.SA", "empty"), (3, "BBBB4.SA", "empty")}
     extract_runs(log.where("run_id = 1").withColumn("run_id", F.lit(7).cast("long")), root)
     assert len(files.list_files(spark, f"{root}/raw/year=2024/month=03/day=05")) == 2
+
+
+def test_every_raw_file_is_checked_for_every_column(spark, small_dir):
+    folder = new_work_dir(spark, "t-columns")
+    whole = spark.read.parquet(f"{small_dir}/raw_snapshots.parquet").coalesce(1)
+    for lost, jobs in (("dayLow", (snapshots.raw_scan, snapshots.conform_schema, table.refine_snapshot)), ("sector", (snapshots.conform_schema,))):
+        path = f"{folder}/{lost}/raw_snapshots.parquet"
+        whole.write.parquet(path)
+        assert snapshots.raw_scan(spark, f"{folder}/{lost}").count() == whole.count()
+        whole.drop(lost).write.mode("append").parquet(path)
+        for job in jobs:
+            with pytest.raises(ValueError, match=lost):
+                job(spark, f"{folder}/{lost}")
+
+
+def test_a_day_is_read_without_looking_at_others(spark):
+    root = new_work_dir(spark, "t-day")
+    write_value_only(_published_rows(spark, [("02", "AAAA3", 1.0), ("02", "BBBB4", 2.0), ("03", "AAAA3", 3.0)]), root).collect()
+    day = directory_partition_scan(spark, root, only=[("2024", "02", "02"), ("2024", "02", "28")])
+    assert sorted((r.dat_dia_rffc, r.ticker) for r in day.collect()) == [("02", "AAAA3"), ("02", "BBBB4")]
+    assert all("/2024/02/02/" in f for f in day.inputFiles())
+    none = directory_partition_scan(spark, root, only=[("2023",)])
+    assert none.count() == 0 and none.columns == schemas.REFINED_COLUMNS
