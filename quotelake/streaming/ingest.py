@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.catalog import recover_partitions
 from quotelake.functions.dates import parts_to_date
 from quotelake.operators.snapshots import with_capture_date
-from quotelake.plans.publish import publish
+from quotelake.plans.publish import open_table, publish
 from quotelake.plans.refine import refine_history
 from quotelake.schemas import DAY_KEYS
 from quotelake.sinks import files
@@ -62,6 +63,8 @@ class FileArrivalIngest:
 
     def published(self) -> DataFrame:
         """The refined rows written so far, read by the table's name in the published column order."""
+        open_table(self.spark, self.table, self.out_dir)
+        recover_partitions(self.spark, self.table)  # after a restart the catalog may not know the table's days
         return self.spark.table(self.table).select(*schemas.REFINED_COLUMNS)
 
 

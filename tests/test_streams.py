@@ -4,6 +4,7 @@ import datetime as dt
 
 from quotelake import schemas
 from quotelake.sinks import files
+from quotelake.streaming.alerts import run_price_alerts
 from quotelake.streaming.fetch import run_call_log_extract
 from quotelake.tables import new_work_dir
 
@@ -31,3 +32,18 @@ def test_a_run_lands_once_it_is_quiet_and_again_after_a_late_call(spark):
     assert arrive(_call(6, 3, "AAAA3", 6, 1, 0, 6.0), ended=True) == late + [
         (2, "2024-03-05", "AAAA3", 3.0), (2, "2024-03-05", "CCCC5", 4.0), (3, "2024-03-06", "AAAA3", 6.0)]
     assert len(files.list_files(spark, f"{base}/state/raw")) == 4  # run 1's earlier file is left empty
+
+
+def test_alerts_compare_decimals_and_ignore_redeliveries(spark):
+    base = new_work_dir(spark, "t-alerts")
+
+    def arrive(*prices):
+        calls = [(i, 1, t + ".SA", 1, dt.datetime(2024, 3, 5, 12, i, tzinfo=dt.timezone.utc), f'{{"regularMarketPrice": {p}}}', None) for i, t, p in prices]
+        spark.createDataFrame(calls, schemas.FETCH_RESPONSES).coalesce(1).write.mode("append").parquet(f"{base}/log")
+        return sorted((r.response_id, r.ticker, r.price, r.reference_price, r.reference_at.minute)
+                      for r in run_price_alerts(spark, f"{base}/log", f"{base}/out", f"{base}/checkpoint").collect())
+
+    first = [(1, "AAAA3", "1.10"), (2, "BBBB4", '"2.0"'), (3, "AAAA3", "1.1549999"), (4, "AAAA3", "1.155"), (5, "AAAA3", "NaN")]
+    assert arrive(*first) == [(4, "AAAA3", 1.155, 1.1, 1)]
+    # A price that was seen before comes again; it is not compared with the newer reference.
+    assert arrive(first[0], (6, "AAAA3", "1.16"), (7, "BBBB4", "1.9"), (8, "BBBB4", "-5")) == [(4, "AAAA3", 1.155, 1.1, 1), (7, "BBBB4", 1.9, 2.0, 2)]
