@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.text import plain_words, texts
+from quotelake.llm.text import plain_words, texts, with_row_key
 from quotelake.tables import read_table
 from quotelake.workers import ship_package_by_value
 
@@ -186,10 +186,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_match: int =
     return found.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows, columns unchanged, that cover no test item by `min_coverage`."""
-    found = find_benchmark_items(docs, benchmark, id_col=id_col, **options).select("doc_id").distinct()
-    return docs.join(found.withColumnRenamed("doc_id", "contaminated_id"), F.col(id_col) == F.col("contaminated_id"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows, columns unchanged, that cover no test item by `min_coverage`; rows without an id are told apart by their texts."""
+    rows, items = with_row_key(docs, id_col, text_col), benchmark.withColumnRenamed(text_col, "text")
+    found = find_benchmark_items(rows, items, id_col="key", **options).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(found, "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding known licence texts by digest.
 
-A text is brought to a canonical form (lower case, copyright lines removed, equivalent
-spellings unified, punctuation dropped) and its digest is hash-joined with those of
+A text is brought to a canonical form (lower case, copyright statements and a title line
+removed, equivalent spellings unified, punctuation dropped) and its digest is hash-joined with those of
 known licences. Texts are looked up entire: the whole document, for licence files, and
 each of its lines, for the notices that works carry.
 
@@ -18,8 +18,13 @@ from quotelake.llm.license_texts import known_digests, known_licenses
 from quotelake.llm.text import texts
 from quotelake.tables import read_table
 
-#: Lines that name a holder or year, not terms.
-COPYRIGHT_LINE = r"(?m)^[^\n\p{L}\p{N}(©]*(?:copyright\s+(?:\(c\)|©|\d{4})|\(c\)\s*\d{4}|©|all rights reserved)[^\n]*$"
+#: A statement of holder and year, not terms: a line of its own, or what stands before the terms on their line.
+TERMS = r"permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use|(?:licen[cs]ed|released|distributed|available)\s+under"
+COPYRIGHT_LINE = (r"(?m)^[^\n\p{L}\p{N}(©]*(?:copyright\s+(?:\(c\)|©|\d{4})|\(c\)\s*\d{4}|©|all rights reserved)"
+                  rf"[^\n]*?(?:(?={TERMS})|$)")
+
+#: A first line that only names the licence, in canonical form.
+TITLE = r"^(?:[\p{L}\p{N}]+ ){0,5}(?:license|bsd)(?: (?:mit|isc|0bsd))?$"
 
 #: Spellings that mean the same in a licence, as (pattern, replacement) over lower-case text.
 EQUIVALENT_SPELLINGS = [
@@ -39,9 +44,14 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
+def without_title(lines: Column) -> Column:
+    """The lines after one that only names the licence; people write that line in many ways, or not at all."""
+    return F.when((F.size(lines) > 1) & F.get(lines, 0).rlike(TITLE), F.slice(lines, 2, F.size(lines))).otherwise(lines)
+
+
 def license_digests(licenses: DataFrame) -> DataFrame:
     """(license_id, digest) of a (license_id, text) table, each once."""
-    return (licenses.select("license_id", F.array_join(canonical_lines(F.col("text")), " ").alias("canonical")).where("canonical <> ''")
+    return (licenses.select("license_id", F.array_join(without_title(canonical_lines(F.col("text"))), " ").alias("canonical")).where("canonical <> ''")
             .select("license_id", F.sha2("canonical", 256).alias("digest")).distinct())
 
 
@@ -59,8 +69,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: st
     else:
         known = license_digests(licenses)
     rows = texts(docs, id_col, text_col).select("doc_id", canonical_lines(F.col("text")).alias("lines")).where("size(lines) > 0")
-    # A document of one line is the document scope's; its line would only repeat it.
-    whole = F.array(F.struct(F.lit("document").alias("scope"), F.array_join("lines", " ").alias("canonical")))
+    # A document of one line is the document scope's; its line would only repeat it. Digests given ready-made cover the title.
+    whole = F.transform(F.array_distinct(F.array(F.array_join("lines", " "), F.array_join(without_title(F.col("lines")), " "))),
+                        lambda text: F.struct(F.lit("document").alias("scope"), text.alias("canonical")))
     each = F.when(F.size("lines") > 1, F.transform("lines", lambda line: F.struct(F.lit("line").alias("scope"), line.alias("canonical"))))
     units = rows.select("doc_id", F.explode(F.concat(whole, F.coalesce(each, F.array()))).alias("unit"))
     digests = units.select("doc_id", "unit.scope", F.sha2("unit.canonical", 256).alias("digest"))

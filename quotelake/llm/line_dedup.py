@@ -101,10 +101,13 @@ def remove_repeated_chunks(docs: DataFrame, long_line: int = LONG_LINE, id_col:
     """(doc_id, text, removed_lines) per row: the text without runs of lines that repeat earlier ones."""
     lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removed = repeated_chunks(docs, long_line, id_col, text_col).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("gone"))
-    text = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(removed, "doc_id", "left")
-            .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias("text"),
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(removed, "doc_id", "left").withColumn(
+        "lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n", -1)))
+    # A set difference of line numbers takes time in proportion to the text, unlike a search in `gone` for each line.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
+    return rows.select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias("text"),
+                       F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
-from quotelake.llm.text import texts
+from quotelake.llm.text import texts, with_row_key
 from quotelake.tables import read_table, shared_dir
 from quotelake.workers import ship_package_by_value
 
@@ -188,10 +188,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The input rows, columns unchanged, with one document left of each group: that of the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    stay = groups.where("doc_id = component_id").select(F.col("doc_id").alias("staying_id"))
-    return docs.join(stay, F.col(id_col) == F.col("staying_id"), "left_semi").dropDuplicates([id_col])
+    """The input rows, columns unchanged, with one document left of each group: that of the smallest id.
+
+    Rows without an id take part by their texts, and stay where their group has no row with one.
+    """
+    rows = with_row_key(docs, id_col, text_col)
+    stay = near_duplicate_groups(rows, shingle_words, max_bits, "key").where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

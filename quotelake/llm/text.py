@@ -16,6 +16,13 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole
     return docs.select(*cols, *([F.struct("*").alias("row")] if whole_row else []))
 
 
+def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(key, text, row) of integer ids: a row without one gets a key above all usual ids from its text's hash; `row` packs all columns."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    own = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), own).alias("key"), text.alias("text"), F.struct("*").alias("row"))
+
+
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo `modulus`: a stable split into folds."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(modulus))

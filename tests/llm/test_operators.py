@@ -252,3 +252,34 @@ def test_model_scores_each_subword_once_and_sums_to_one():
     row = inputs[:1]
     each = [10 ** model.log10(row, np.array([[t] + [-1] * 31]))[0] for t in range(8)]
     assert abs(sum(each) - 1) < 1e-4 and row.shape[1] == CONTEXT + 31
+
+
+def test_licences_match_with_any_title_or_none_and_on_one_line(spark):
+    from quotelake.llm.license_texts import FULL_TEXTS
+
+    titles = {"MIT": ["", "MIT License\n", "The MIT License\n", "The MIT License (MIT)\n\n"], "ISC": ["", "ISC License\n", "The ISC Licence\n"],
+              "BSD-3-Clause": ["", "BSD 3-Clause License\n", "The 3-Clause BSD License\n"], "BSD-2-Clause": ["", "Simplified BSD License\n"]}
+    cases = [(name, f"{title}Copyright (c) 2020 Made Up, Inc. All rights reserved.\n\n{FULL_TEXTS[name].removeprefix('MIT License')}")
+             for name, several in titles.items() for title in several]
+    cases += [(name, "Copyright (c) 2020 Made Up. " + " ".join(FULL_TEXTS[name].removeprefix("MIT License").split())) for name in titles]
+    cases.append(("MIT", "(c) 2020 Made Up. Released under the MIT License."))
+    got = license_scan.scan_licenses(docs(spark, [text for _, text in cases])).where("scope = 'document'").collect()
+    assert sorted((r.doc_id, r.license_id, r.occurrences) for r in got) == [(i, name, 1) for i, (name, _) in enumerate(cases)]
+
+
+def test_stages_keep_columns_that_clash_and_rows_without_an_id(spark):
+    item, near = prose(40), prose(300)
+    schema = "doc_id long, text string, contaminated_id int, staying_id int, key string, row string"
+    rows = [(None, f"{prose(20)} {item}"), (None, "clean " + prose(30)), (1, near), (None, near), (2, f"{item} {prose(9)}"), (3, None), (None, "")]
+    frame = spark.createDataFrame([(*r, 1, 1, "k", "r") for r in rows], schema)
+    clean = decontamination.drop_contaminated(frame, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert clean.columns == frame.columns and sorted(r.text or "" for r in clean.collect()) == sorted(["", "", rows[1][1], near, near])
+    apart = simhash.drop_near_duplicates(frame)
+    assert apart.columns == frame.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in apart.collect()) == sorted([(0, rows[0][1]), (0, rows[1][1]), (1, near), (2, rows[4][1]), (3, "")])
+
+
+def test_long_repeated_texts_lose_their_lines_in_one_pass(spark):
+    text = "\n".join(f"line {i} of a long made-up list" for i in range(60_000))
+    got = by_id(line_dedup.remove_repeated_chunks(docs(spark, [text, text])))
+    assert (got[0].text, got[1].text, got[1].removed_lines) == (text, "", 60_000)
