@@ -1,9 +1,11 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,22 +224,37 @@ def test_language_model_prefers_text_like_its_training(spark):
 
 
 @needs_tokenizers
-def test_distributions_are_fitted_on_all_training_texts(spark, monkeypatch):
-    from quotelake.llm.attention import AttentionModel
+def test_distributions_are_fitted_on_all_training_texts(spark):
+    import numpy as np
+
+    from quotelake.llm.attention import MIXTURE, AttentionModel
 
     with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())
     texts = [prose(60) for _ in range(40)]
-    subwords, wanted = lm_scores.Subwords(tokenizer.value), {}
-    for text in texts:
-        for i in subwords.flat(lm_scores.words_of(text.encode()))[0].tolist():
-            wanted[i] = wanted.get(i, 0) + 1
-    fitted_on = []
-    monkeypatch.setattr(AttentionModel, "fit", lambda self, inputs, targets: None)
-    monkeypatch.setattr(AttentionModel, "refit", lambda self, counts: fitted_on.append(counts))
-    lm_scores.fit_model(docs(spark, texts), tokenizer)
-    sums = fitted_on[-1].sum(axis=1)
-    assert {i: round(float(n), 2) for i, n in enumerate(sums) if n} == wanted
+    subwords = lm_scores.Subwords(tokenizer.value)
+    ids = np.concatenate([subwords.flat(lm_scores.words_of(t.encode()))[0] for t in texts])
+    frequency = 0.1 + np.bincount(ids, minlength=subwords.end + 1)
+    model = lm_scores._loaded(lm_scores.fit_model(docs(spark, texts), tokenizer, sample_windows=0))
+    untrained = AttentionModel((frequency / frequency.sum()).astype(np.float32))
+    counts = np.zeros((subwords.end + 1, MIXTURE))
+    for t in texts:
+        untrained.add_expected_counts(*lm_scores.windows([subwords.flat(lm_scores.words_of(t.encode()))[0]], subwords.start)[:2], counts)
+    untrained.refit(counts)
+    assert np.allclose(model.mixture, untrained.mixture, atol=1e-6) and round(counts.sum()) == len(ids)
+
+
+@needs_tokenizers
+def test_base_scores_equal_counted_words(spark):
+    texts = [*ODD_TEXTS, *(prose(RANDOM.randint(1, 40)) for _ in range(60)), "Two TWO words", "never-seen-word"]
+    words = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"] for t in texts]
+    counts = Counter(w for i, ws in enumerate(words) if i % 3 for w in ws)
+    n, v = sum(counts.values()), len(counts)
+    got = by_id(lm_scores.score_texts(docs(spark, texts), F.col("doc_id") % 3 == 0, os.path.join(TOKENIZERS, "piece_bpe_32k.model"), sample_texts=20))
+    for i, ws in enumerate(words):
+        base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in ws)
+        assert tuple(got[i])[:5] == (i, i % 3 == 0, len(ws), sum(counts[w] > 0 for w in ws), n)
+        assert abs(got[i].base_score - base) < 1e-6 * abs(base)
 
 
 def test_model_scores_each_subword_once_and_sums_to_one():
