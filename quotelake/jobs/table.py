@@ -14,7 +14,7 @@ from quotelake.operators.snapshots import with_capture_date
 from quotelake.plans import refine
 from quotelake.plans.publish import declare_leaf_table, open_table, publish
 from quotelake.plans.recovery import recover_registrations, register_stored_leaves
-from quotelake.schemas import LEAF_KEYS, REFINED_COLUMNS
+from quotelake.schemas import REFINED_COLUMNS
 from quotelake.sources.raw import landed_rows
 from quotelake.tables import job_table, new_work_dir, read_table
 
