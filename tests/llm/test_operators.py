@@ -271,6 +271,27 @@ def test_model_scores_each_subword_once_and_sums_to_one():
     assert abs(sum(each) - 1) < 1e-4 and row.shape[1] == CONTEXT + 31
 
 
+def test_model_scores_equal_plain_attention():
+    import numpy as np
+
+    from quotelake.llm.attention import MIXTURE, AttentionModel, windows
+
+    random = np.random.default_rng(5)
+    ids = [random.integers(0, 50, n).astype(np.int32) for n in (1, 31, 33, 700)]
+    inputs, targets, _ = windows(ids, 50)
+    model = AttentionModel(np.full(51, 1 / 51, np.float32))
+    for name, table in model.tables.items():
+        model.tables[name] = random.normal(0, 2, table.shape).astype(np.float32)
+    model.near = random.normal(0, 1, model.near.shape).astype(np.float32)
+    share = model._forward(inputs)[-1] * model.mixture[targets]
+    plain = np.where(targets >= 0, np.log10(share.sum(axis=-1)), 0).sum(axis=1)
+    assert np.allclose(model.log10(inputs, targets), plain, rtol=1e-4)
+    expected, counts = np.zeros((2, 51, MIXTURE))
+    np.add.at(expected, targets[targets >= 0], (share / share.sum(axis=-1, keepdims=True))[targets >= 0])
+    model.add_expected_counts(inputs, targets, counts)
+    assert np.allclose(counts, expected, rtol=1e-3, atol=1e-4)
+
+
 def test_licences_match_with_any_title_or_none_and_on_one_line(spark):
     from quotelake.llm.license_texts import FULL_TEXTS
 
