@@ -39,6 +39,7 @@ REMEMBERED_WORDS = 500_000
 LONG_PIECE = 200
 
 #: `best` is each piece's first merge: the rank, and below it in 20 bits the position. Positions stay gapless.
+#: The tokens are sorted once for both aggregates, which a connection of one thread reads in that order.
 ENCODE_SQL = """
 WITH RECURSIVE walk(step, piece, pos, token) AS (
     SELECT 0, piece, pos, token FROM start
@@ -52,9 +53,9 @@ WITH RECURSIVE walk(step, piece, pos, token) AS (
         GROUP BY l.piece) USING (piece)
     WHERE pos <> (best & 1048575) + 1
 )
-SELECT piece, string_agg(token::VARCHAR, ' ' ORDER BY pos) AS ids, string_agg(hex, '' ORDER BY pos) AS hex
-FROM walk JOIN (SELECT piece, max(step) AS step FROM walk GROUP BY piece) USING (piece, step)
-JOIN vocabulary USING (token)
+SELECT piece, string_agg(token::VARCHAR, ' ') AS ids, string_agg(hex, '') AS hex
+FROM (FROM walk JOIN (SELECT piece, max(step) AS step FROM walk GROUP BY piece) USING (piece, step)
+      JOIN vocabulary USING (token) ORDER BY piece, pos)
 GROUP BY piece ORDER BY piece
 """
 
