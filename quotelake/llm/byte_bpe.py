@@ -106,8 +106,8 @@ class WordEncoder:
         self._learn(set().union(*in_words) - self.words.keys())
         out = []
         for words in in_words:
-            found = [self.words[w] for w in words]
-            out.append((" ".join([f[0] for f in found]), b"".join([f[1] for f in found])))
+            ids, raw = zip(*map(self.words.__getitem__, words)) if words else ((), ())
+            out.append((" ".join(ids), b"".join(raw)))
         return out
 
     def _words(self, text: str) -> list[str]:
