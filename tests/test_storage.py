@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake import catalog, schemas
 from quotelake.jobs import pipelines, snapshots, table
@@ -118,6 +119,17 @@ def test_directory_names_come_back_as_written(spark):
     assert {r.ticker for r in directory_partition_scan(spark, root).collect()} == {"A B%3", "A+B"}
 
 
+def test_a_tree_is_listed_and_read_by_tasks(spark):
+    root = new_work_dir(spark, "t-tree")
+    written = write_value_only(_published_rows(spark, [("02", "AAAA3", 1.0), ("02", "AAAA3", 1.0), ("03", "BBBB4", None)]), root)
+    assert sorted(tuple(r) for r in written.collect()) == [("2024/02/02/AAAA3/part-00000.parquet", 2), ("2024/02/03/BBBB4/part-00000.parquet", 1)]
+    files.mark(spark, f"{root}/2024/02/02/_SUCCESS")
+    tree = directory_partition_scan(spark, root)
+    assert tree.inputFiles() == []  # the driver holds no file names
+    assert sorted((r.ticker, r.preco_mercado) for r in tree.collect()) == [("AAAA3", 1.0), ("AAAA3", 1.0), ("BBBB4", None)]
+    assert directory_partition_scan(spark, root, StructType([])).groupBy("ticker").count().orderBy("ticker").collect() == [("AAAA3", 2), ("BBBB4", 1)]
+
+
 def test_registrations_follow_the_stored_leaves(spark):
     root = new_work_dir(spark, "t-recover")
     table_name = "recover_test_" + root.rsplit("-", 1)[1]
