@@ -45,12 +45,13 @@ class FileArrivalIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         dated = with_capture_date(batch.select(*schemas.RAW_SNAPSHOT.fieldNames())).where(F.col("capture_date").isNotNull())
-        batch_days = {r.capture_date for r in dated.select("capture_date").distinct().collect()}
-        if not batch_days:
-            return
         (dated.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("capture_date", "batch_id").parquet(self.raw_dir))
         raw_days = self._raw_days()
+        # The batch's files are read once: what was just staged tells its days.
+        batch_days = {d for d in raw_days if files.exists(self.spark, f"{self.raw_dir}/capture_date={d}/batch_id={batch_id}")}
+        if not batch_days:
+            return
         table_days = sorted(raw_days | self.stored_days)
         after = {d: later for d, later in zip(table_days, table_days[1:])}
         before = {later: d for d, later in after.items()}
@@ -69,11 +70,15 @@ class FileArrivalIngest:
 
 
 def run_file_arrival_ingest(spark: SparkSession, landing: str, state_dir: str, stored: DataFrame,
-                            files_per_trigger: int = 8) -> FileArrivalIngest:
-    """Process every snapshot file landed so far (resuming from the checkpoint), then stop."""
+                            bytes_per_trigger: int = 64 << 20) -> FileArrivalIngest:
+    """Process every snapshot file landed so far (resuming from the checkpoint), then stop.
+
+    A micro-batch takes files up to a size, however many they are: each one rewrites the days
+    it affects, so many batches of a few small files would rewrite the same days over and over.
+    """
     handler = FileArrivalIngest(spark, state_dir, stored)
     stream = (spark.readStream.schema(schemas.RAW_SNAPSHOT).option("pathGlobFilter", "*.parquet")
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+              .option("maxBytesPerTrigger", bytes_per_trigger).parquet(landing))
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -6,6 +6,7 @@ from quotelake import schemas
 from quotelake.sinks import files
 from quotelake.streaming.alerts import run_price_alerts
 from quotelake.streaming.fetch import run_call_log_extract
+from quotelake.streaming.ingest import run_file_arrival_ingest
 from quotelake.tables import new_work_dir
 
 
@@ -47,3 +48,17 @@ def test_alerts_compare_decimals_and_ignore_redeliveries(spark):
     assert arrive(*first) == [(4, "AAAA3", 1.155, 1.1, 1)]
     # A price that was seen before comes again; it is not compared with the newer reference.
     assert arrive(first[0], (6, "AAAA3", "1.16"), (7, "BBBB4", "1.9"), (8, "BBBB4", "-5")) == [(4, "AAAA3", 1.155, 1.1, 1), (7, "BBBB4", 1.9, 2.0, 2)]
+
+
+def test_many_small_files_arrive_in_one_batch(spark, small_dir):
+    base = new_work_dir(spark, "t-ingest")
+    at = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc)
+    rows = [(f"raw/year=2024/month=03/day={d:02d}/f.parquet", at + dt.timedelta(days=d), "AAAA3", None, None, 1, 2, "EQUITY", float(d), 1.0, 1.0, 2.0)
+            for d in range(1, 13)]
+    spark.createDataFrame(rows, schemas.RAW_SNAPSHOT).repartitionByRange(12, "object_key").write.parquet(f"{base}/landing")
+    stored = spark.read.schema(schemas.REFINED).parquet(f"{small_dir}/refined_quotes.parquet").limit(0)
+    done = run_file_arrival_ingest(spark, f"{base}/landing", f"{base}/state", stored)
+    assert sorted((r.dat_dia_rffc, r.delta_variacao_dia_anterior) for r in done.published().collect()) == [
+        (f"{d:02d}", float(d > 1)) for d in range(1, 13)]
+    assert len(files.list_folders(spark, f"{base}/state/raw/capture_date=2024-03-12")) == 1
+    assert files.exists(spark, f"{base}/state/checkpoint/commits/0") and not files.exists(spark, f"{base}/state/checkpoint/commits/1")
