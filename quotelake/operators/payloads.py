@@ -21,6 +21,9 @@ from quotelake.workers import ship_package_by_value
 
 ship_package_by_value()
 
+#: Entries take many times the memory of their payload's text.
+PAYLOADS_AT_ONCE = 250
+
 ENTRY_FIELDS = [
     T.StructField("pos", T.IntegerType()),
     T.StructField("attribute", T.StringType()),
@@ -36,7 +39,8 @@ def payload_entries(df: DataFrame, payload_col: str = "payload", keep: list[str]
     Output: the `keep` columns, then `pos` (0-based position of the occurrence),
     `attribute`, `value` (see `object_entries`) and `kind` (null, text, number or
     other). `only` restricts the rows to the named attributes, which keeps the
-    output small when a job needs a handful of the ~100 attributes.
+    output small when a job needs a handful of the ~100 attributes. A task holds
+    the entries of `PAYLOADS_AT_ONCE` payloads at a time.
     """
     keep = [c for c in df.columns if c != payload_col] if keep is None else keep
     wanted = None if only is None else set(only)
@@ -44,7 +48,7 @@ def payload_entries(df: DataFrame, payload_col: str = "payload", keep: list[str]
     out_schema = T.StructType([in_df.schema[c] for c in keep] + ENTRY_FIELDS)
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in (batch.iloc[at:at + PAYLOADS_AT_ONCE] for batch in batches for at in range(0, len(batch), PAYLOADS_AT_ONCE)):
             idx, pos, attr, val, kind = [], [], [], [], []
             for i, text in enumerate(pdf[payload_col].tolist()):
                 entries = object_entries(text)
