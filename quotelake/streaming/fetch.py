@@ -66,19 +66,19 @@ class CallLogExtract:
 
     def land(self, runs: DataFrame, name: str) -> None:
         """Write the raw files of the given runs from all their staged calls."""
-        ids = sorted(r.run_id for r in runs.select("run_id").distinct().collect())  # runs that ended since the last batch
-        if not ids:
+        runs = runs.select("run_id").distinct().checkpoint()  # runs that ended since the last batch
+        buckets = [r.b for r in runs.select(F.pmod("run_id", F.lit(RUN_BUCKETS)).alias("b")).distinct().collect()]
+        if not buckets:
             return
-        buckets = [f"{self.calls_dir}/run_bucket={b}" for b in sorted({i % RUN_BUCKETS for i in ids})]
-        calls = self.spark.read.option("basePath", self.calls_dir).parquet(*buckets).where(F.col("run_id").isin(ids))
-        rows = rows_of_calls(calls).checkpoint()
-        before = {r.path for r in self._landed().where(F.col("run_id").isin(ids)).select("path").collect()}
+        staged = self.spark.read.option("basePath", self.calls_dir).parquet(*(f"{self.calls_dir}/run_bucket={b}" for b in sorted(buckets)))
+        rows = rows_of_calls(staged.join(runs, "run_id", "left_semi")).checkpoint()
+        before = self._landed().join(runs, "run_id", "left_semi").select("path").checkpoint()
         land_runs(rows, self.raw_dir)
         now = rows.select("run_id", "last_call", run_file(F.col("capture_date"), F.col("first_call"), F.col("run_id")).alias("path")).distinct()
         now.write.mode("overwrite").parquet(f"{self.landed_dir}/batch={name}")
         # A run that went on past midnight belongs to another day: its earlier file is left without rows.
-        for path in before - {r.path for r in now.select("path").collect()}:
-            files.write_empty(f"{self.raw_dir}/{path}", schemas.RAW_FILE)
+        for gone in before.join(now, "path", "left_anti").toLocalIterator():
+            files.write_empty(f"{self.raw_dir}/{gone.path}", schemas.RAW_FILE)
 
     def land_rest(self) -> None:
         """Land every run with calls that its file doesn't hold yet: the log has ended."""
