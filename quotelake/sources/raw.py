@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotelake import schemas
 from quotelake.functions.coerce import text_to_bigint, text_to_double
 from quotelake.sinks.files import list_files
-from quotelake.tables import arrow_filesystem
+from quotelake.tables import arrow_filesystem, shared_dir
 from quotelake.workers import ship_package_by_value
 
 ship_package_by_value()
@@ -86,26 +88,51 @@ def footer_signatures(spark: SparkSession, files: list[str]) -> DataFrame:
     return paths.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_signatures, "path string, signature string")
 
 
+def _rows(schema: pa.Schema, at_once: int = 10_000):
+    """The rows of the files whose paths come in; small files are gathered to larger batches."""
+    def run(batches):
+        import pyarrow.parquet as pq
+
+        held, n = [], 0
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            filesystem, inner = arrow_filesystem(path)
+            with filesystem.open_input_file(inner) as source:
+                for part in pq.ParquetFile(source).iter_batches(at_once, columns=schema.names, use_threads=False):
+                    held.append(pa.Table.from_batches([part]).select(schema.names).cast(schema))
+                    n += part.num_rows
+                    if n >= at_once:
+                        yield from pa.concat_tables(held).combine_chunks().to_batches()
+                        held, n = [], 0
+        if held:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+    return run
+
+
 def read_drifting(spark: SparkSession, files: list[str], target: T.StructType = schemas.RAW_SNAPSHOT,
                   required=schemas.RAW_REQUIRED) -> DataFrame:
     """Read files whose physical column types differ into one table with `target`'s types.
 
     Files are grouped by their Parquet schema (read from the footers only); each
-    group is read with its own schema in one scan, cast to the target and the groups
+    group is read with its own schema, cast to the target and the groups
     are stacked by name. Extra columns are dropped, absent optional ones are NULL,
     and a file lacking a required column is an error.
+
+    There may be a file for every few rows, so tasks open them; the driver looks at one of each group.
     """
-    groups: dict[str, list[str]] = {}
-    for row in footer_signatures(spark, files).collect():
-        groups.setdefault(row.signature, []).append(row.path)
-    by_schema = [(spark.read.parquet(paths[0]).schema, sorted(paths)) for paths in groups.values()]
+    if not files:
+        return spark.createDataFrame([], target)
+    shared_dir(spark)
+    signed = footer_signatures(spark, files).checkpoint()
     parts = []
-    for sch, group in by_schema:
+    for group in signed.groupBy("signature").agg(F.min("path").alias("path")).collect():
+        sch = spark.read.parquet(group.path).schema
         names = set(sch.fieldNames())
+        paths = signed.where(F.col("signature") == group.signature).select("path")
         missing = [c for c in required if c not in names]
         if missing:
-            raise ValueError(f"raw files lack required columns {missing}: {group}")
-        df = spark.read.schema(sch).parquet(*group)
+            raise ValueError(f"raw files lack required columns {missing}: {sorted(r.path for r in paths.collect())}")
+        held = T.StructType([f for f in sch.fields if f.name in target.fieldNames()])
+        df = paths.mapInArrow(_rows(to_arrow_schema(held)), held)
         cols = []
         for f in target.fields:
             if f.name in names:
@@ -113,8 +140,6 @@ def read_drifting(spark: SparkSession, files: list[str], target: T.StructType =
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         parts.append(df.select(*cols))
-    if not parts:
-        return spark.createDataFrame([], target)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,6 +16,7 @@ from quotelake.plans.recovery import recover_registrations, register_stored_leav
 from quotelake.sinks import files
 from quotelake.sinks.raw import raw_snapshot_write, read_raw_tree
 from quotelake.sinks.refined import upsert_leaves, write_value_only
+from quotelake.sources.raw import read_drifting
 from quotelake.sources.refined import directory_partition_scan
 from quotelake.tables import new_work_dir
 
@@ -200,3 +201,20 @@ def test_a_day_is_read_without_looking_at_others(spark):
     assert all("/2024/02/02/" in f for f in day.inputFiles())
     none = directory_partition_scan(spark, root, only=[("2023",)])
     assert none.count() == 0 and none.columns == schemas.REFINED_COLUMNS
+
+
+def test_drifting_files_are_opened_by_tasks_only(spark):
+    root = new_work_dir(spark, "t-drift")
+    at = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc)
+    rows = [(f"f{i}.parquet", at, "AAAA3", None, None, i, 2**53 + 2, "EQUITY", i / 4, 1.0, None, float("nan")) for i in range(40)]
+    same = spark.createDataFrame(rows, schemas.RAW_SNAPSHOT)
+    same.where("marketCap < 20").repartition(10).write.parquet(f"{root}/plain")
+    (same.where("marketCap >= 20").withColumns({"volume": F.col("volume").cast("double"), "open": F.col("open").cast("string"), "more": F.lit(1)})
+     .select("more", *reversed(same.columns)).repartition(10).write.parquet(f"{root}/drifted"))
+    found = files.list_files(spark, root)
+    back = read_drifting(spark, found)
+    assert len(found) >= 20 and back.inputFiles() == []
+    assert back.schema == same.schema and sorted(map(str, back.collect())) == sorted(map(str, same.collect()))
+    same.drop("dayLow").write.parquet(f"{root}/lacking")
+    with pytest.raises(ValueError, match="dayLow"):
+        read_drifting(spark, files.list_files(spark, root))
