@@ -1,7 +1,7 @@
 """Provider payloads: long attribute rows, wide snapshot rows and typed snapshots.
 
 Parsing happens in Arrow batches on the executors (`mapInPandas` for the long
-form, a pandas UDF for the wide form), one JSON text at a time; everything
+form, an Arrow UDF for the wide form), one JSON text at a time; everything
 after parsing is plain Spark.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +72,16 @@ def payload_entries(df: DataFrame, payload_col: str = "payload", keep: list[str]
     return in_df.mapInPandas(explode, out_schema)
 
 
+def _field_texts(texts: pa.Array, names: list[str]) -> pa.StructArray:
+    """`n_keys` and the named attributes of each payload; only one payload at a time becomes Python text."""
+    rows = []
+    for text in texts:
+        entries = object_entries(text.as_py())
+        rows.append((None if entries is None else len(entries), *last_values(entries, names)))
+    columns = list(zip(*rows)) or [()] * (1 + len(names))
+    return pa.StructArray.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.string()) for c in columns[1:])], names=["n_keys", *names])
+
+
 def payload_fields(payload: Column, names: list[str]) -> Column:
     """A struct of the named attributes' value texts plus `n_keys`, from one payload.
 
@@ -80,16 +91,9 @@ def payload_fields(payload: Column, names: list[str]) -> Column:
     fields = [T.StructField("n_keys", T.IntegerType())] + [T.StructField(n, T.StringType()) for n in names]
     schema = T.StructType(fields)
 
-    @F.pandas_udf(schema)
-    def extract(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts.tolist():
-            entries = object_entries(text)
-            n = None if entries is None else len(entries)
-            rows.append((n,) + last_values(entries, names))
-        out = pd.DataFrame(rows, columns=[f.name for f in fields])
-        out["n_keys"] = out["n_keys"].astype("Int32")
-        return out
+    @F.arrow_udf(schema)
+    def extract(texts: pa.Array) -> pa.Array:
+        return _field_texts(texts, names)
 
     # A plan may repeat a deterministic function to filter on its result; this one is dear.
     return extract.asNondeterministic()(payload)

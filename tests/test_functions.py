@@ -122,3 +122,20 @@ def test_changes_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in with_price_change(df.repartition(1)).collect())
     b = sorted(tuple(r) for r in with_price_change(df.repartition(7, "ticker")).collect())
     assert a == b
+
+
+def test_wide_payloads_are_not_held_as_text_together():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from quotelake.operators.payloads import _field_texts
+
+    texts = pa.array([f'{{"open": {i}, "about": "{"x" * 4000}"}}' for i in range(5000)] + [None, "{}", "no object"])
+    tracemalloc.start()
+    try:
+        found = _field_texts(texts, ["open", "sector"]).to_pylist()
+        assert tracemalloc.get_traced_memory()[1] < 10e6  # the texts have 20 MB
+    finally:
+        tracemalloc.stop()
+    assert found[7] == {"n_keys": 2, "open": "7", "sector": None} and [r["n_keys"] for r in found[-3:]] == [None, 0, None]
