@@ -32,6 +32,19 @@ def bounded_exp(x: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(x, -80, 80, out=x), out=x)
 
 
+def sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct ids, sum of each one's rows); negative ids are left out."""
+    ids, rows = ids.ravel(), rows.reshape(-1, rows.shape[-1])
+    order = np.argsort(ids, kind="stable")
+    order = order[np.searchsorted(ids, 0, sorter=order):]
+    ids, rows, ones = ids[order], rows.take(order, 0), np.ones(len(order), np.float32)
+    edges = [*np.flatnonzero(np.diff(ids, prepend=-1)).tolist(), len(ids)]
+    total = np.empty((len(edges) - 1, rows.shape[-1]), np.float32)
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):  # a product for each distinct id is faster than np.add.reduceat
+        np.dot(ones[:b - a], rows[a:b], out=total[i])
+    return ids[edges[:-1]], total
+
+
 def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(inputs, targets, text) of overlapping windows that hold every subword of every text as a target once.
 
@@ -96,57 +109,92 @@ class AttentionModel:
 
     def add_expected_counts(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> None:
         """Add to `counts` (subwords x distributions) how often each target is expected to come from each distribution."""
-        ones = np.ones(COUNTED * STRIDE, np.float32)
         for begin in range(0, len(inputs), COUNTED):
-            wanted = targets[begin:begin + COUNTED].ravel()
+            wanted = targets[begin:begin + COUNTED]
             shares = []
-            for weights, given in self._weighed(inputs[begin:begin + COUNTED], targets[begin:begin + COUNTED]):
+            for weights, given in self._weighed(inputs[begin:begin + COUNTED], wanted):
                 weights *= given
                 weights *= (1 / (weights @ np.ones(MIXTURE, np.float32) + np.float32(1e-30)))[..., None]
-                shares.append(weights.reshape(-1, MIXTURE))
-            order = np.argsort(wanted, kind="stable")
-            order = order[np.searchsorted(wanted, 0, sorter=order):]
-            wanted, shares = wanted[order], np.concatenate(shares).take(order, 0)
-            edges = [*np.flatnonzero(np.diff(wanted, prepend=-1)).tolist(), len(wanted)]
-            for a, b in zip(edges, edges[1:]):  # a product for each distinct subword is faster than np.add.reduceat
-                counts[wanted[a]] += ones[:b - a] @ shares[a:b]
+                shares.append(weights)
+            used, total = sums_by_id(wanted, np.concatenate(shares))
+            counts[used] += total
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, squares: dict[str, np.ndarray], rate: float) -> None:
+        """One Adagrad step of the attention weights on all given windows; adds to `counts` as `add_expected_counts` does.
+
+        `squares` holds what earlier steps left behind, and is empty before the first.
+        """
+        if not squares:
+            squares |= {name: np.full(len(t), 1e-3, np.float32) for name, t in [*self.tables.items(), ("near", self.near)]}
+        near = np.where(self.seen, np.exp(self.near[self.back]), np.float32(0))
+        ones, d_near = np.ones(MIXTURE, np.float32), np.zeros(near.shape, np.float32)
+        shares, d_here, d_inputs = [], [], []
+        for at in range(0, len(inputs), BLOCK):
+            x, y = inputs[at:at + BLOCK], targets[at:at + BLOCK]
+            here = x[:, CONTEXT - 1:]
+            q, k, v = self.tables["query"].take(here, 0), self.tables["key"].take(x, 0), self.tables["value"].take(x, 0)
+            attention = bounded_exp(q @ k.transpose(0, 2, 1))
+            attention *= near
+            attention *= (1 / (attention @ np.ones(x.shape[1], np.float32)))[..., None]
+            error = attention @ v
+            error += self.tables["own"].take(here, 0)
+            bounded_exp(error)
+            error *= (1 / (error @ ones))[..., None]
+            share = error * self.mixture.take(np.maximum(y, 0), 0)
+            share *= (1 / (share @ ones + np.float32(1e-30)))[..., None]
+            error -= share
+            error *= (y >= 0)[..., None]
+            d_scores = error @ v.transpose(0, 2, 1)
+            d_scores -= np.einsum("wsi,wsi->ws", attention, d_scores)[..., None]
+            d_scores *= attention
+            d_near += d_scores.sum(axis=0)
+            shares.append(share)
+            d_here.append(np.concatenate([error, d_scores @ k], axis=2))
+            d_inputs.append(np.concatenate([attention.transpose(0, 2, 1) @ error, d_scores.transpose(0, 2, 1) @ q], axis=2))
+        used, total = sums_by_id(targets, np.concatenate(shares))
+        counts[used] += total
+        # Windows that follow each other share subwords, whose gradients are put together first.
+        d_inputs = np.concatenate(d_inputs)
+        follows = np.flatnonzero((inputs[1:, :CONTEXT - 1] == inputs[:-1, STRIDE:]).all(axis=1))
+        d_inputs[follows, STRIDE:] += d_inputs[follows + 1, :CONTEXT - 1]
+        first = np.setdiff1d(np.arange(len(inputs)), follows + 1)
+        own, total = sums_by_id(inputs[:, CONTEXT - 1:], np.concatenate([np.concatenate(d_here), d_inputs[:, CONTEXT - 1:]], axis=2))
+        before, rest = sums_by_id(inputs[first, :CONTEXT - 1], d_inputs[first, :CONTEXT - 1])
+        used = np.union1d(own, before)
+        gradients = np.zeros((len(used), total.shape[1]), np.float32)
+        gradients[np.searchsorted(used, own)] = total
+        gradients[np.searchsorted(used, before), -rest.shape[1]:] += rest
+        names = ["own", "query", "value", "key"]
+        for name, gradient in zip(names, np.split(gradients, np.cumsum([self.tables[n].shape[1] for n in names])[:-1], axis=1)):
+            squares[name][used] += (gradient * gradient).mean(axis=1)
+            self.tables[name][used] -= rate * gradient / np.sqrt(squares[name][used])[:, None]
+        gradient = np.bincount(self.back[self.seen], d_near[self.seen], CONTEXT).astype(np.float32)
+        squares["near"] += gradient * gradient
+        self.near -= rate * gradient / np.sqrt(squares["near"])
 
     def fit(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 1000, batch: int = 64, rate: float = 0.4, seed: int = 1) -> None:
         """About `steps` Adagrad steps for the attention; the distributions follow from what they were held responsible for."""
-        rng = np.random.default_rng(seed)
-        sums = {name: np.full(len(t), 1e-3, np.float32) for name, t in self.tables.items()}
-        near_sum = np.full(CONTEXT, 1e-3, np.float32)
-        n = len(self.frequency)
+        rng, squares = np.random.default_rng(seed), {}
         for epoch in range(-(-steps * batch // len(inputs))):
-            counts = np.zeros((n, MIXTURE), np.float32)
+            counts = np.zeros((len(self.frequency), MIXTURE), np.float32)
             for step, at in enumerate(np.array_split(rng.permutation(len(inputs)), max(1, len(inputs) // batch))):
-                x, y = inputs[at], targets[at]
-                here, q, k, v, attention, chosen = self._forward(x)
-                share = chosen * self.mixture[y]
-                share /= share.sum(axis=-1, keepdims=True) + 1e-30
-                real = (y >= 0)[..., None]
-                np.add.at(counts, y[y >= 0], share[y >= 0])
-                error = np.where(real, chosen - share, 0)
-                d_attention = error @ v.transpose(0, 2, 1)
-                d_scores = attention * (d_attention - (attention * d_attention).sum(axis=-1, keepdims=True))
-                self._step("own", here, error, sums, rate)
-                self._step("value", x, attention.transpose(0, 2, 1) @ error, sums, rate)
-                self._step("query", here, d_scores @ k, sums, rate)
-                self._step("key", x, d_scores.transpose(0, 2, 1) @ q, sums, rate)
-                g = np.bincount(self.back[self.seen], d_scores.sum(axis=0)[self.seen], CONTEXT).astype(np.float32)
-                near_sum += g * g
-                self.near -= rate * g / np.sqrt(near_sum)
+                self.learn(inputs[at], targets[at], counts, squares, rate)
                 if step % 100 == 99 or (epoch == 0 and step in (10, 30, 60)):
                     self.refit(counts)
                     counts *= 0.5
             self.refit(counts)
 
-    def _step(self, name: str, rows: np.ndarray, gradient: np.ndarray, sums: dict, rate: float) -> None:
-        used, place = np.unique(rows, return_inverse=True)
-        total = np.zeros((len(used), gradient.shape[-1]), np.float32)
-        np.add.at(total, place.ravel(), gradient.reshape(-1, gradient.shape[-1]))
-        sums[name][used] += (total * total).mean(axis=1)
-        self.tables[name][used] -= rate * total / np.sqrt(sums[name][used])[:, None]
+    @property
+    def weights(self) -> np.ndarray:
+        """The attention weights: a row for each subword, and a last one for the distances."""
+        rows = np.hstack([*self.tables.values()])
+        return np.vstack([rows, np.pad(self.near, (0, rows.shape[1] - CONTEXT))])
+
+    @weights.setter
+    def weights(self, rows: np.ndarray) -> None:
+        parts = np.split(rows[:-1].astype(np.float32), np.cumsum([t.shape[1] for t in self.tables.values()])[:-1], axis=1)
+        self.tables = {name: np.ascontiguousarray(part) for name, part in zip(self.tables, parts)}
+        self.near = rows[-1, :CONTEXT].astype(np.float32)
 
     def refit(self, counts: np.ndarray, prior: float = 20.0) -> None:
         """Expected counts, smoothed by the corpus frequency; the first distribution stays that frequency."""

@@ -1,11 +1,11 @@
 """Scoring texts by how likely a language model finds them.
 
 The model is a small causal self-attention network over subword ids (see `attention`). Its
-background, the frequency of each subword, is counted over all training texts. What its
-attention looks for is fitted on a bounded sample of them; the distributions that it chooses
-among are then fitted anew on all of them, from expected counts that are summed over the
-partitions. Every text is scored whole, in overlapping
-windows that score each subword once.
+background, the frequency of each subword, is counted over all training texts. Its attention
+weights and the distributions that they choose among are learnt from all of them too: each
+partition learns from every one of its texts, from a start that all share, and what they
+learnt is put together. Every text is scored whole, in overlapping windows that score each
+subword once.
 
 Beside it stands a base score from word counts alone: add-one smoothed frequencies of whole
 words over all training texts. Their vocabulary grows with the corpus, so it is never
@@ -31,17 +31,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.attention import COUNTED, MIXTURE, STRIDE, AttentionModel, windows
+from quotelake.llm.attention import KEY_WIDTH, MIXTURE, AttentionModel, windows
 from quotelake.llm.text import id_remainder, texts
 from quotelake.tables import arrow_filesystem, new_work_dir, read_table
 from quotelake.workers import ship_package_by_value
 
 ship_package_by_value()
 
-#: The attention weights are fitted on so many windows at most, from so many training texts at most, unless a caller sets others.
+#: The network starts from so many windows at most, of so many training texts at most, unless a caller sets others.
 SAMPLE_WINDOWS = 16_000
 SAMPLE_TEXTS = 1_000
 
+#: Windows in each learning step on all training texts, and the step's size.
+LEARNT = 512
+RATE = 0.1
+
 #: Documents that share one list of distinct words, at most.
 BLOCK_DOCS = 1_000
 
@@ -49,31 +53,58 @@ BLOCK_DOCS = 1_000
 END_WORD = b"\n"
 
 
-class Subwords(dict):
-    """UTF-8 word -> its subword ids, remembered per task."""
+class Subwords:
+    """Splits UTF-8 words into subword ids, each distinct word once as long as it is remembered."""
 
     def __init__(self, model: bytes):
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.end, self.start = self.processor.vocab_size(), self.processor.bos_id()
+        self._forget()
 
-    def __missing__(self, word: bytes) -> list[int]:
-        self[word] = ids = [self.end] if word == END_WORD else self.processor.encode(word.decode())
-        return ids
+    def _forget(self) -> None:
+        self.places, self.ids, self.lengths = {END_WORD: 0}, np.array([self.end], np.int32), np.ones(1, np.int64)
+        self.begins = np.zeros(1, np.int64)
 
     def flat(self, words) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in a row, each word's number of ids)."""
-        if len(self) > 500_000:
-            self.clear()
-        ids = [self[w] for w in words]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+        if len(self.places) > 500_000:
+            self._forget()
+        new = [w for w in dict.fromkeys(words) if w not in self.places]
+        if new:
+            split = self.processor.encode([w.decode() for w in new], num_threads=1)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(split), np.int32)])
+            self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, split), np.int64, len(split))])
+            self.begins = np.cumsum(self.lengths) - self.lengths
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        n = self.lengths[at]
+        return self.ids[np.repeat(self.begins[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())], n
 
 
 def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END_WORD]
 
 
+def _windows_of(batches, subwords: Subwords):
+    """(inputs, targets) of all texts' windows, for some texts at a time."""
+    def together():
+        ids, lengths = subwords.flat([*chain.from_iterable(waiting)])
+        ends = np.cumsum(lengths)[np.cumsum([*map(len, waiting)]) - 1]
+        return windows(np.split(ids, ends[:-1]), subwords.start)[:2]
+
+    waiting, held = [], 0
+    for text in (t for batch in batches for t in batch.column("text").cast(pa.binary())):
+        waiting.append(words_of(text.as_py()))
+        held += len(waiting[-1])
+        if held > 100_000:
+            yield together()
+            waiting, held = [], 0
+    if waiting:
+        yield together()
+
+
 def _subword_counter(tokenizer):
     """Counts whole words first, so that each distinct one is split once."""
     def run(batches):
@@ -113,47 +144,55 @@ def _loaded(path: str) -> AttentionModel:
         return pickle.loads(f.read())
 
 
-def _fitter(tokenizer, frequency: np.ndarray, most_windows: int, folder: str):
+def _starter(tokenizer, frequency: np.ndarray, most_windows: int, folder: str):
+    """A first network, which gives the distributions their roles."""
     def run(batches):
-        subwords, taken, total, model = Subwords(tokenizer.value), [], 0, AttentionModel(frequency)
-        for text in (t for batch in batches for t in batch.column("text").cast(pa.binary())):
-            if total < most_windows:
-                taken.append(windows([subwords.flat(words_of(text.as_py()))[0]], subwords.start)[:2])
-                total += len(taken[-1][0])
+        taken, total, model = [], 0, AttentionModel(frequency)
+        for found in _windows_of(batches, Subwords(tokenizer.value)) if most_windows else []:
+            taken.append(found)
+            total += len(found[0])
+            if total >= most_windows:
+                break
         if taken:
             model.fit(*(np.concatenate(x)[:most_windows] for x in zip(*taken)))
         yield pa.RecordBatch.from_pydict({"model": [_stored(model, folder)]})
     return run
 
 
-def _expected_counter(tokenizer, model):
-    """Per subword of a partition's texts, how often each distribution is expected to have given it."""
+def _learner(tokenizer, model: str, names: list[str], rate: float):
+    """What the network learns from all texts of a partition, per subword and, in one more row, for the distances.
+
+    This is how often the subword was read, its attention weights times that number, and how often
+    each distribution is expected to have given it.
+    """
     def run(batches):
-        subwords, network, waiting, length = Subwords(tokenizer.value), _loaded(model), [], 0
-        counts = np.zeros((subwords.end + 1, MIXTURE))
-        for text in (t for batch in batches for t in batch.column("text").cast(pa.binary())):
-            waiting.append(subwords.flat(words_of(text.as_py()))[0])
-            length += len(waiting[-1])
-            if length > COUNTED * STRIDE:
-                network.add_expected_counts(*windows(waiting, subwords.start)[:2], counts)
-                waiting, length = [], 0
-        if waiting:
-            network.add_expected_counts(*windows(waiting, subwords.start)[:2], counts)
-        used = np.flatnonzero(counts.any(axis=1))
+        subwords, network, squares = Subwords(tokenizer.value), _loaded(model), {}
+        counts = np.zeros((subwords.end + 2, MIXTURE))
+        read = np.zeros(subwords.end + 2)
+        for inputs, targets in _windows_of(batches, subwords):
+            read += np.bincount(inputs.ravel(), minlength=len(read))
+            read[-1] += len(inputs)
+            for at in range(0, len(inputs), LEARNT) if rate else []:
+                network.learn(inputs[at:at + LEARNT], targets[at:at + LEARNT], counts, squares, rate)
+            if not rate:
+                network.add_expected_counts(inputs, targets, counts)
+        used, weights = np.flatnonzero(read), network.weights
         for at in np.array_split(used, len(used) // 4096 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(c) for c in counts[at].T.astype(np.float32))],
-                                             names=["subword", *(f"n{i}" for i in range(MIXTURE))])
+            sums = np.hstack([read[at, None], weights[at] * read[at, None], counts[at]])
+            yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(c) for c in np.ascontiguousarray(sums.T))], names=["subword", *names])
     return run
 
 
-def _refitter(model: str, names: list[str], folder: str):
-    """The network with its distributions fitted on the expected counts of all partitions."""
+def _merger(model: str, names: list[str], folder: str):
+    """The network with the partitions' mean weights, by how often each read a subword, and distributions from all their counts."""
     def run(batches):
         network = _loaded(model)
-        expected = np.zeros((len(network.frequency), MIXTURE))
+        weights, expected = network.weights, np.zeros((len(network.frequency) + 1, MIXTURE))
         for batch in batches:
-            expected[batch.column("subword").to_numpy()] = np.column_stack([batch.column(n).to_numpy() for n in names])
-        network.refit(expected)
+            at, sums = batch.column("subword").to_numpy(), np.column_stack([batch.column(n).to_numpy() for n in names])
+            weights[at], expected[at] = sums[:, 1:-MIXTURE] / sums[:, :1], sums[:, -MIXTURE:]
+        network.weights = weights
+        network.refit(expected[:-1])
         yield pa.RecordBatch.from_pydict({"model": [_stored(network, folder)]})
     return run
 
@@ -161,8 +200,10 @@ def _refitter(model: str, names: list[str], folder: str):
 def fit_model(training: DataFrame, tokenizer, sample_texts: int = SAMPLE_TEXTS, sample_windows: int = SAMPLE_WINDOWS):
     """Fit the model on (doc_id, text) rows; `tokenizer` is a broadcast subword model. Returns the path of its file.
 
-    The attention weights come from a sample of the given size, the distributions from all texts.
-    Tasks fit and refit the network and pass it on in files, so that it never comes to the driver.
+    A sample of the given size only gives the network a start. From there every partition goes on learning from
+    each of its texts, and the partitions' weights and counts are put together; without sample windows the attention
+    stays as it began, and only the distributions are fitted.
+    Tasks fit the network and pass it on in files, so that it never comes to the driver.
     """
     folder = new_work_dir(training.sparkSession, "network")
     counted = (training.mapInArrow(_subword_counter(tokenizer), "subword long, n long")
@@ -171,15 +212,16 @@ def fit_model(training: DataFrame, tokenizer, sample_texts: int = SAMPLE_TEXTS,
     frequency[counted["subword"].to_numpy()] += counted["n"].to_numpy()
     frequency = (frequency / frequency.sum()).astype(np.float32)
     sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).select("text").repartition(1)
-    fitted = sample.mapInArrow(_fitter(tokenizer, frequency, sample_windows, folder), "model string").first()
-    first = fitted["model"] if fitted else _stored(AttentionModel(frequency), folder)
-    # Few partitions, since each one's counts may be as large as the vocabulary.
+    started = sample.mapInArrow(_starter(tokenizer, frequency, sample_windows, folder), "model string").first()
+    first = started["model"] if started else _stored(AttentionModel(frequency), folder)
+    # Few partitions, since what each one learns may be as large as the vocabulary.
     parts = training.coalesce(2 * training.sparkSession.sparkContext.defaultParallelism).select("text")
-    names = [f"n{i}" for i in range(MIXTURE)]
-    summed = (parts.mapInArrow(_expected_counter(tokenizer, first), ", ".join(["subword long", *(f"{n} float" for n in names)]))
+    names = [f"n{i}" for i in range(1 + 2 * KEY_WIDTH + 3 * MIXTURE)]
+    learner = _learner(tokenizer, first, names, RATE if sample_windows else 0)
+    summed = (parts.mapInArrow(learner, ", ".join(["subword long", *(f"{n} double" for n in names)]))
               .groupBy("subword").agg(*(F.sum(n).alias(n) for n in names)))
-    refitted = summed.repartition(1).mapInArrow(_refitter(first, names, folder), "model string").first()
-    return refitted["model"] if refitted else first
+    merged = summed.repartition(1).mapInArrow(_merger(first, names, folder), "model string").first()
+    return merged["model"] if merged else first
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -249,7 +291,7 @@ def _base_scorer(denominator: float, names: list[str]):
 def score_texts(docs: DataFrame, held_out, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", **sample: int) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) per row.
 
-    `sample` may set how much the attention weights are fitted on: see `fit_model`.
+    `sample` may set how much the network starts from: see `fit_model`.
 
     `held_out` is a condition on `doc_id`; rows it holds for are scored but not learnt from.
     """

@@ -244,6 +244,22 @@ def test_distributions_are_fitted_on_all_training_texts(spark):
     assert np.allclose(model.mixture, untrained.mixture, atol=1e-6) and round(counts.sum()) == len(ids)
 
 
+@needs_tokenizers
+def test_attention_learns_from_every_training_text(spark):
+    import numpy as np
+
+    from quotelake.llm.attention import AttentionModel
+
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
+        tokenizer = spark.sparkContext.broadcast(f.read())
+    texts = [prose(60) for _ in range(40)]
+    subwords = lm_scores.Subwords(tokenizer.value)
+    read = np.unique(np.concatenate([subwords.flat(lm_scores.words_of(t.encode()))[0][:-1] for t in texts]))
+    model = lm_scores._loaded(lm_scores.fit_model(docs(spark, texts), tokenizer, sample_texts=1))
+    untrained = AttentionModel(np.full(subwords.end + 1, 1 / (subwords.end + 1), np.float32))
+    assert (model.tables["own"] != untrained.tables["own"])[read].any(axis=1).all()
+
+
 @needs_tokenizers
 def test_base_scores_equal_counted_words(spark):
     texts = [*ODD_TEXTS, *(prose(RANDOM.randint(1, 40)) for _ in range(60)), "Two TWO words", "never-seen-word"]
