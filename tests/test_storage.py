@@ -18,7 +18,7 @@ from quotelake.sinks.raw import raw_snapshot_write, read_raw_tree
 from quotelake.sinks.refined import upsert_leaves, write_value_only
 from quotelake.sources.raw import read_drifting
 from quotelake.sources.refined import directory_partition_scan
-from quotelake.tables import new_work_dir
+from quotelake.tables import arrow_filesystem, new_work_dir
 
 
 def _raw(spark, rows):
@@ -148,6 +148,29 @@ def test_registrations_follow_the_stored_leaves(spark):
     assert spark.table(table_name).count() == 2
 
 
+def test_registering_opens_no_leaf_that_the_catalog_lists(spark):
+    root = new_work_dir(spark, "t-register")
+    table_name = "register_test_" + root.rsplit("-", 1)[1]
+    listed = spark.createDataFrame([(["2024", "02", "02", "AAAA3"], "x", None)], "partition_values array<string>, location string, created_at string")
+    declare_leaf_table(_published_rows(spark, [("02", "AAAA3", 1.0), ("02", "B+B 4", 2.0)]), listed, table_name, root)
+    filesystem, inner = arrow_filesystem(root)
+    with filesystem.open_output_stream(f"{inner}/2024/02/02/AAAA3/part-00000.parquet") as f:
+        f.write(b"no Parquet file, made up for this test")
+    added, errors = register_stored_leaves(spark, table_name)
+    assert [r.ticker for r in added.collect()] == ["B+B 4"] and not errors
+
+
+def test_a_failed_registration_does_not_stop_the_others(spark):
+    root = new_work_dir(spark, "t-failed")
+    table_name = "failed_test_" + root.rsplit("-", 1)[1]
+    catalog.create_table(spark, table_name, root)
+    leaves = spark.range(50).selectExpr("'2024' AS dat_ano_rffc", "'02' AS dat_mes_rffc", "'02' AS dat_dia_rffc", "concat('T', id) AS ticker",
+                                        f"if(id % 20 = 7, 'nosuchstore://x/', concat('{root}/', id)) AS location")
+    errors = catalog.add_partitions(spark, table_name, leaves, batch_size=15)
+    assert [e.split("'")[7] for e in errors] == ["T7", "T27", "T47"]
+    assert catalog.registered_partitions(spark, table_name).count() == 47
+
+
 def test_a_table_is_found_by_its_name_alone(spark, small_dir):
     found = pipelines.published_table_lookup(spark, small_dir, table="lookup_test").collect()
     assert [(r.column_name, r.data_type) for r in found] == [(f.name, f.dataType.simpleString()) for f in schemas.REFINED.fields]
