@@ -35,14 +35,20 @@ def bounded_exp(x: np.ndarray) -> np.ndarray:
 def sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(distinct ids, sum of each one's rows); negative ids are left out."""
     ids, rows = ids.ravel(), rows.reshape(-1, rows.shape[-1])
+    if ids.max(initial=0) < 2 ** 15:
+        ids = ids.astype(np.int16)  # sorted in a quarter of the time
     order = np.argsort(ids, kind="stable")
     order = order[np.searchsorted(ids, 0, sorter=order):]
-    ids, rows, ones = ids[order], rows.take(order, 0), np.ones(len(order), np.float32)
-    edges = [*np.flatnonzero(np.diff(ids, prepend=-1)).tolist(), len(ids)]
-    total = np.empty((len(edges) - 1, rows.shape[-1]), np.float32)
-    for i, (a, b) in enumerate(zip(edges, edges[1:])):  # a product for each distinct id is faster than np.add.reduceat
+    edges = np.append(np.flatnonzero(np.diff(ids[order], prepend=-1)), len(order))
+    begins, times = edges[:-1], np.diff(edges)
+    total = rows.take(order[begins], 0)
+    total[times == 2] += rows.take(order[begins[times == 2] + 1], 0)
+    often = np.flatnonzero(times > 2)
+    rows, ones = rows.take(order[np.repeat(times > 2, times)], 0), np.ones(len(order), np.float32)
+    ends = np.cumsum(times[often])
+    for i, a, b in zip(often.tolist(), (ends - times[often]).tolist(), ends.tolist()):  # faster than np.add.reduceat
         np.dot(ones[:b - a], rows[a:b], out=total[i])
-    return ids[edges[:-1]], total
+    return ids[order[begins]].astype(np.int64), total
 
 
 def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,40 +132,47 @@ class AttentionModel:
         """
         if not squares:
             squares |= {name: np.full(len(t), 1e-3, np.float32) for name, t in [*self.tables.items(), ("near", self.near)]}
-        near = np.where(self.seen, np.exp(self.near[self.back]), np.float32(0))
-        ones, d_near = np.ones(MIXTURE, np.float32), np.zeros(near.shape, np.float32)
-        shares, d_here, d_inputs = [], [], []
+        # Products are fastest with a row for each input and a column for each position.
+        near = np.ascontiguousarray(np.where(self.seen, np.exp(self.near[self.back]), np.float32(0)).T)
+        ones, each, d_near = np.ones(MIXTURE, np.float32), np.ones((1, len(near)), np.float32), np.zeros(near.shape, np.float32)
+        shares = np.empty((len(inputs), STRIDE, MIXTURE), np.float32)
+        d_here = np.empty((len(inputs), STRIDE, 2 * (MIXTURE + KEY_WIDTH)), np.float32)
+        d_before = np.empty((len(inputs), CONTEXT - 1, MIXTURE + KEY_WIDTH), np.float32)
+        d_own, d_query, d_value, d_key = np.split(d_here, np.cumsum([MIXTURE, KEY_WIDTH, MIXTURE]), axis=2)
         for at in range(0, len(inputs), BLOCK):
-            x, y = inputs[at:at + BLOCK], targets[at:at + BLOCK]
+            part = slice(at, at + BLOCK)
+            x, y = inputs[part], targets[part]
             here = x[:, CONTEXT - 1:]
             q, k, v = self.tables["query"].take(here, 0), self.tables["key"].take(x, 0), self.tables["value"].take(x, 0)
-            attention = bounded_exp(q @ k.transpose(0, 2, 1))
+            attention = bounded_exp(k @ np.ascontiguousarray(q.transpose(0, 2, 1)))
             attention *= near
-            attention *= (1 / (attention @ np.ones(x.shape[1], np.float32)))[..., None]
-            error = attention @ v
+            attention *= 1 / (each @ attention)
+            error = attention.transpose(0, 2, 1) @ v
             error += self.tables["own"].take(here, 0)
             bounded_exp(error)
             error *= (1 / (error @ ones))[..., None]
-            share = error * self.mixture.take(np.maximum(y, 0), 0)
+            share = np.multiply(error, self.mixture.take(np.maximum(y, 0), 0), out=shares[part])
             share *= (1 / (share @ ones + np.float32(1e-30)))[..., None]
             error -= share
-            error *= (y >= 0)[..., None]
-            d_scores = error @ v.transpose(0, 2, 1)
-            d_scores -= np.einsum("wsi,wsi->ws", attention, d_scores)[..., None]
+            error[y < 0] = 0
+            d_input = attention @ error
+            d_value[part], d_before[part, :, :MIXTURE] = d_input[:, CONTEXT - 1:], d_input[:, :CONTEXT - 1]
+            d_scores = v @ np.ascontiguousarray(error.transpose(0, 2, 1))
             d_scores *= attention
+            attention *= each @ d_scores
+            d_scores -= attention
             d_near += d_scores.sum(axis=0)
-            shares.append(share)
-            d_here.append(np.concatenate([error, d_scores @ k], axis=2))
-            d_inputs.append(np.concatenate([attention.transpose(0, 2, 1) @ error, d_scores.transpose(0, 2, 1) @ q], axis=2))
-        used, total = sums_by_id(targets, np.concatenate(shares))
+            d_input = d_scores @ q
+            d_key[part], d_before[part, :, MIXTURE:] = d_input[:, CONTEXT - 1:], d_input[:, :CONTEXT - 1]
+            d_own[part], d_query[part] = error, d_scores.transpose(0, 2, 1) @ k
+        used, total = sums_by_id(targets, shares)
         counts[used] += total
         # Windows that follow each other share subwords, whose gradients are put together first.
-        d_inputs = np.concatenate(d_inputs)
-        follows = np.flatnonzero((inputs[1:, :CONTEXT - 1] == inputs[:-1, STRIDE:]).all(axis=1))
-        d_inputs[follows, STRIDE:] += d_inputs[follows + 1, :CONTEXT - 1]
-        first = np.setdiff1d(np.arange(len(inputs)), follows + 1)
-        own, total = sums_by_id(inputs[:, CONTEXT - 1:], np.concatenate([np.concatenate(d_here), d_inputs[:, CONTEXT - 1:]], axis=2))
-        before, rest = sums_by_id(inputs[first, :CONTEXT - 1], d_inputs[first, :CONTEXT - 1])
+        first = np.append(True, (inputs[1:, :CONTEXT - 1] != inputs[:-1, STRIDE:]).any(axis=1))
+        before, rest = sums_by_id(inputs[first, :CONTEXT - 1], d_before[first])
+        d_before[first] = 0
+        d_here[:-1, 1:, MIXTURE + KEY_WIDTH:] += d_before[1:]
+        own, total = sums_by_id(inputs[:, CONTEXT - 1:], d_here)
         used = np.union1d(own, before)
         gradients = np.zeros((len(used), total.shape[1]), np.float32)
         gradients[np.searchsorted(used, own)] = total
@@ -168,7 +181,7 @@ class AttentionModel:
         for name, gradient in zip(names, np.split(gradients, np.cumsum([self.tables[n].shape[1] for n in names])[:-1], axis=1)):
             squares[name][used] += (gradient * gradient).mean(axis=1)
             self.tables[name][used] -= rate * gradient / np.sqrt(squares[name][used])[:, None]
-        gradient = np.bincount(self.back[self.seen], d_near[self.seen], CONTEXT).astype(np.float32)
+        gradient = np.bincount(self.back[self.seen], d_near.T[self.seen], CONTEXT).astype(np.float32)
         squares["near"] += gradient * gradient
         self.near -= rate * gradient / np.sqrt(squares["near"])
 

@@ -22,8 +22,8 @@ from __future__ import annotations
 import os
 import pickle
 import uuid
-from collections import Counter
-from itertools import chain
+from collections import Counter, defaultdict
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -64,21 +64,22 @@ class Subwords:
         self._forget()
 
     def _forget(self) -> None:
-        self.places, self.ids, self.lengths = {END_WORD: 0}, np.array([self.end], np.int32), np.ones(1, np.int64)
+        self.places = defaultdict(None, {END_WORD: 0})
+        self.places.default_factory = self.places.__len__  # a new word takes the next place
+        self.ids, self.lengths = np.array([self.end], np.int32), np.ones(1, np.int64)
         self.begins = np.zeros(1, np.int64)
 
     def flat(self, words) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in a row, each word's number of ids)."""
         if len(self.places) > 500_000:
             self._forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.places]
-        if new:
-            split = self.processor.encode([w.decode() for w in new], num_threads=1)
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        known = len(self.places)
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        if len(self.places) > known:
+            split = self.processor.encode([w.decode() for w in islice(self.places, known, None)], num_threads=1)
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(split), np.int32)])
             self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, split), np.int64, len(split))])
             self.begins = np.cumsum(self.lengths) - self.lengths
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         n = self.lengths[at]
         return self.ids[np.repeat(self.begins[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())], n
 

@@ -287,6 +287,20 @@ def test_model_scores_each_subword_once_and_sums_to_one():
     assert abs(sum(each) - 1) < 1e-4 and row.shape[1] == CONTEXT + 31
 
 
+@pytest.mark.parametrize("largest", [40, 40_000])
+def test_rows_are_summed_by_id(largest):
+    import numpy as np
+
+    from quotelake.llm.attention import sums_by_id
+
+    random = np.random.default_rng(3)
+    ids, rows = random.choice([-1, *range(30), largest], (9, 8)).astype(np.int32), random.normal(size=(9, 8, 5)).astype(np.float32)
+    used, total = sums_by_id(ids, rows)
+    assert used.tolist() == sorted({*ids.ravel().tolist()} - {-1})
+    assert np.allclose(total, [rows[ids == i].sum(axis=0) for i in used], atol=1e-5)
+    assert len(sums_by_id(ids[:0], rows[:0])[0]) == 0 == len(sums_by_id(np.full(4, -1), rows[0, :4])[0])
+
+
 def test_model_scores_equal_plain_attention():
     import numpy as np
 
